@@ -213,17 +213,22 @@ def nonservice_actions(spark: SparkSession, data_dir: str, snapshots=STUDY_SNAPS
 
 # --------------------------------------------------------------------------- panels
 
-def _panel_measures(spark, data_dir, base: DataFrame, snapshots, months) -> DataFrame:
-    """Action, objective and fund counts per (base org, snapshot); absent when none."""
-    entry = base.select("org_key", F.col("entry_date").alias("_entry"))
+def _panel_measures(spark, data_dir, base: DataFrame, snapshots, months, on: list[str]):
+    """Action, objective and fund counts per (base org, snapshot); absent when none.
+
+    ``base`` holds the keys ``on`` and the entry date the after-entry counts
+    compare with: keyed by org_key alone (one base row for every snapshot) or
+    by (org_key, snapshot_date) (each snapshot its own base row).
+    """
+    entry = base.select(*on, F.col("entry_date").alias("_entry"))
     per_action = (recent_actions(spark, data_dir, snapshots, months)
-                  .join(entry, "org_key", "left_semi")
+                  .join(entry, on, "left_semi")
                   .groupBy("org_key", "snapshot_date", "action_id")
                   .agg(F.max("start_date").alias("start_max"),
                        F.max(F.when(F.col("service_type").isNotNull(), F.col("start_date")))
                        .alias("svc_start_max"),
                        F.max(F.col("service_type").isNotNull()).alias("is_service")))
-    actions = (per_action.join(entry, "org_key")
+    actions = (per_action.join(entry, on)
                .groupBy("org_key", "snapshot_date").agg(
                    F.count(F.lit(1)).cast("bigint").alias("actions_all"),
                    F.count(F.when(F.col("start_max") > F.col("_entry"), 1)).cast("bigint")
@@ -233,18 +238,32 @@ def _panel_measures(spark, data_dir, base: DataFrame, snapshots, months) -> Data
                    .alias("service_actions_aftr")))
     objectives = (load_distinct(spark, data_dir, "objective", snapshots)
                   .where(X.is_live_status("status"))
-                  .join(entry, "org_key")
+                  .join(entry, on)
                   .groupBy("org_key", "snapshot_date").agg(
                       F.sum("objective_count").cast("bigint").alias("objectives_all"),
                       F.sum(F.when(F.col("created_on") > F.col("_entry"), F.col("objective_count"))
                             .otherwise(F.lit(0))).cast("bigint").alias("objectives_aftr")))
     funds = (active_fund_rows(spark, data_dir, snapshots)
-             .join(entry, "org_key", "left_semi")
+             .join(entry, on, "left_semi")
              .groupBy("org_key", "snapshot_date")
              .agg(F.count_distinct("fund_id").cast("bigint").alias("active_funds")))
     return actions, objectives, funds
 
 
+PANEL_COLUMNS = ["org_key", "snapshot_date", "org_name", "sector", "segment", "entry_date",
+                 "is_new", "cohort", "actions_all", "actions_aftr", "service_actions_all",
+                 "service_actions_aftr", "objectives_all", "objectives_aftr", "active_funds"]
+
+
+def _finish_panel(rows: DataFrame, measures, cutoff) -> DataFrame:
+    keys = ["org_key", "snapshot_date"]
+    actions, objectives, funds = measures
+    panel = (rows.join(actions, keys, "left").join(objectives, keys, "left")
+             .join(funds, keys, "left"))
+    return (panel.withColumn("is_new", X.is_new("entry_date", cutoff))
+            .withColumn("cohort", X.cohort("entry_date")).select(*PANEL_COLUMNS))
+
+
 def engagement_panel(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
                      post: dt.date = X.POST, cutoff: dt.date = X.FOCUS_CUTOFF,
                      months: int = ACTION_MONTHS) -> DataFrame:
@@ -261,15 +280,21 @@ def panel_for(spark: SparkSession, data_dir: str, snapshots, base_date: dt.date,
     base = focus_base(spark, data_dir, base_date)
     rows = (org_rows(spark, data_dir, snapshots).select("org_key", "snapshot_date", "segment")
             .join(base, "org_key"))
-    actions, objectives, funds = _panel_measures(spark, data_dir, base, snapshots, months)
-    keys = ["org_key", "snapshot_date"]
-    panel = (rows.join(actions, keys, "left").join(objectives, keys, "left")
-             .join(funds, keys, "left"))
-    return panel.select(
-        "org_key", "snapshot_date", "org_name", "sector", "segment", "entry_date",
-        X.is_new("entry_date", cutoff).alias("is_new"), X.cohort("entry_date").alias("cohort"),
-        "actions_all", "actions_aftr", "service_actions_all", "service_actions_aftr",
-        "objectives_all", "objectives_aftr", "active_funds")
+    measures = _panel_measures(spark, data_dir, base, snapshots, months, ["org_key"])
+    return _finish_panel(rows, measures, cutoff)
+
+
+def panel_each_date(spark: SparkSession, data_dir: str, snapshots,
+                    cutoff: dt.date = X.FOCUS_CUTOFF, months: int = ACTION_MONTHS) -> DataFrame:
+    """The single-date engagement panel of every snapshot in ``snapshots``:
+    each date's base is the organisations in Focus at that date, with that
+    row's attributes, as if the panel were built for that date alone."""
+    snapshots = list(snapshots)
+    rows = (org_rows(spark, data_dir, snapshots).where(F.col("segment") == "Focus")
+            .select("org_key", "snapshot_date", "org_name", "sector", "segment", "entry_date"))
+    measures = _panel_measures(spark, data_dir, rows, snapshots, months,
+                               ["org_key", "snapshot_date"])
+    return _finish_panel(rows, measures, cutoff)
 
 
 def engagement_current(spark: SparkSession, data_dir: str, cutoff: dt.date = X.FOCUS_CUTOFF,
@@ -569,3 +594,20 @@ def share_zero(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
                  (F.avg(F.when(F.col("actions_all") == 0, 100.0).otherwise(0.0))).alias("pct_zero"),
                  (F.avg(F.when(F.col("service_actions_all") == 0, 100.0).otherwise(0.0)))
                  .alias("pct_zero_service")))
+
+
+def flow_edges_colored(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
+                       post: dt.date = X.POST) -> DataFrame:
+    """Flow edges between clusters before and after with node ids (before 0..2,
+    after 3..5) and an up/down/same colour."""
+    pairs = cluster_pairs(spark, data_dir, prev, post)
+    edges = (pairs.groupBy("c_prev", "c_aftr", "cluster_prev", "cluster_aftr")
+             .agg(F.count(F.lit(1)).cast("bigint").alias("value")))
+    n = len(X.CLUSTER_LABELS)
+    return edges.select(
+        F.col("c_prev").cast("int").alias("source_id"),
+        (F.col("c_aftr") + n).cast("int").alias("target_id"),
+        F.col("cluster_prev").alias("source"), F.col("cluster_aftr").alias("target"), "value",
+        F.when(F.col("c_aftr") > F.col("c_prev"), F.lit("up"))
+        .when(F.col("c_aftr") < F.col("c_prev"), F.lit("down")).otherwise(F.lit("same"))
+        .alias("colour"))

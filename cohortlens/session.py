@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,11 +66,18 @@ def shared_dir(spark: SparkSession, job: str) -> str:
 
     Jobs that write tables (loaders, exports, incremental refresh, streams)
     use this when the caller gives no output path. Every executor must see the
-    folder, so a machine-local default is never invented here.
+    folder, so on a cluster the setting is required; only a local session
+    gets a scratch folder of its own.
     """
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an output folder or set the "
-            "shared checkpoint folder of the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; pass an output folder or set the "
+                "shared checkpoint folder of the cluster")
+        # A single-machine session: its own scratch folder is shared by every
+        # task, so one is made for this session and kept as its checkpoint dir.
+        root = tempfile.mkdtemp(prefix="cohortlens-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_root(spark) or root
     return f"{root}/cohortlens/{job}/{uuid.uuid4().hex}"
