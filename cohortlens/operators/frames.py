@@ -136,3 +136,22 @@ def positions_within(df: DataFrame, strata: list[str], order: str, name: str,
     out = local.join(offsets.drop("_cnt"), [*strata, "_pid"], "left")
     return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")).drop(
         "_pid", "_local", "_offset")
+
+
+def pct_rank_average(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Percentile rank (0-100] of ``col`` over all rows, ties at the average of
+    their positions (1-based), divided by the number of rows.
+
+    A window over all rows would sort everything in one task. Instead each
+    distinct value is counted once (a partial aggregate), the running counts
+    are taken over the distinct values only (few for counts of actions), and
+    the result joins back on the value. Null values get a null rank.
+    """
+    values = (df.where(F.col(col).isNotNull()).groupBy(col)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    below = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    values = (values.withColumn("_below", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+              .withColumn("_total", F.sum("_n").over(Window.partitionBy()))
+              .select(col, ((F.col("_below") + (F.col("_n") + 1) / 2.0) / F.col("_total") * 100.0)
+                      .alias(name)))
+    return df.join(values, col, "left")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cohortlens.functions import exprs as X
-from cohortlens.operators.frames import latest_per_key
+from cohortlens.operators.frames import latest_per_key, pct_rank_average
 from cohortlens.sources.tables import load_distinct, load_keyed
 
 STUDY_SNAPSHOTS = (X.PREV, X.POST)
@@ -32,12 +32,23 @@ MEASURES = ("actions_all", "service_actions_all", "objectives_all", "active_fund
 
 # --------------------------------------------------------------------------- shared inputs
 
-def org_rows(spark: SparkSession, data_dir: str, snapshots=None) -> DataFrame:
-    """One organisation row per (org_key, snapshot_date); the latest load wins."""
+ORG_COLUMNS = ["org_name", "sector", "segment", "prev_segment", "entry_date"]
+
+
+def org_rows(spark: SparkSession, data_dir: str, snapshots=None,
+             columns: list[str] | None = None) -> DataFrame:
+    """One organisation row per (org_key, snapshot_date); the latest load wins.
+
+    Only ``columns`` (default: the attributes the analyses use) are carried
+    through the de-duplicating shuffle, so long free text is never moved.
+    """
     org = load_keyed(spark, data_dir, "organisation")
     if snapshots is not None:
         org = org.where(F.col("snapshot_date").isin(*snapshots))
-    return latest_per_key(org, ["org_key", "snapshot_date"], ["loaded_at"])
+    keep = ORG_COLUMNS if columns is None else columns
+    org = org.select("org_key", "snapshot_date", *[c for c in keep if c != "loaded_at"], "loaded_at")
+    picked = latest_per_key(org, ["org_key", "snapshot_date"], ["loaded_at"])
+    return picked if columns is not None and "loaded_at" in columns else picked.drop("loaded_at")
 
 
 def org_entry(spark: SparkSession, data_dir: str, snapshots) -> DataFrame:
@@ -398,17 +409,9 @@ def intensity_clusters(spark: SparkSession, data_dir: str, prev: dt.date = X.PRE
             .select("org_key", "snapshot_date", "actions_all"))
     rows = rows.withColumn("cluster", X.bucket("actions_all", cuts))
     rows = rows.withColumn("cluster_label", X.label_of("cluster"))
-    # Average-tie rank without a global sort of all rows: count each distinct
-    # value once, accumulate over the (few) distinct values, join back.
-    values = (rows.where(F.col("snapshot_date") == X.d(prev))
-              .groupBy("actions_all").agg(F.count(F.lit(1)).alias("_n")))
-    wv = Window.orderBy("actions_all").rowsBetween(Window.unboundedPreceding, -1)
-    values = (values.withColumn("_below", F.coalesce(F.sum("_n").over(wv), F.lit(0)))
-              .withColumn("_total", F.sum("_n").over(Window.partitionBy()))
-              .select("actions_all", (((F.col("_below") + (F.col("_n") + 1) / 2.0)
-                                       / F.col("_total")) * 100.0).alias("_pct"),
-                      F.lit(prev).alias("snapshot_date")))
-    rows = rows.join(values, ["snapshot_date", "actions_all"], "left")
+    is_prev = F.col("snapshot_date") == X.d(prev)
+    ranked = pct_rank_average(rows.where(is_prev), "actions_all", "_pct")
+    rows = ranked.unionByName(rows.where(~is_prev).withColumn("_pct", F.lit(None).cast("double")))
     codes = rows.groupBy("org_key").agg(F.concat(
         F.substring(F.max(F.when(F.col("snapshot_date") == X.d(prev), F.col("cluster_label"))), 1, 1),
         F.substring(F.max(F.when(F.col("snapshot_date") == X.d(post), F.col("cluster_label"))), 1, 1)
@@ -558,7 +561,8 @@ def service_long(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
     """Actions per (org, snapshot, service type) for every feature row and every
     service type seen, zeros included."""
     from cohortlens.operators.frames import category_values
-    svc = service_action_wide(spark, data_dir, sorted({prev, post}))
+    from cohortlens.session import materialize
+    svc = materialize(service_action_wide(spark, data_dir, sorted({prev, post})))
     types = category_values(svc, "service_type")
     rows = snapshot_feature_table(spark, data_dir, prev, post).select(
         "org_key", "snapshot_date", "cohort", "sector")

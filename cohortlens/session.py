@@ -61,6 +61,31 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session gets a scratch one."""
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set the shared checkpoint folder of the cluster")
+    # A single-machine session: its own scratch folder is shared by every
+    # task, so one is made for this session and kept as its checkpoint dir.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
+    return checkpoint_root(spark)
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used before a DataFrame is read by several jobs (a global statistic and
+    then the rows), so the plan behind it runs once, and a lost executor
+    re-reads the checkpoint instead of recomputing the plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder.
 
@@ -75,9 +100,5 @@ def shared_dir(spark: SparkSession, job: str) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; pass an output folder or set the "
                 "shared checkpoint folder of the cluster")
-        # A single-machine session: its own scratch folder is shared by every
-        # task, so one is made for this session and kept as its checkpoint dir.
-        root = tempfile.mkdtemp(prefix="cohortlens-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = checkpoint_root(spark) or root
+        root = ensure_checkpoint_dir(spark)
     return f"{root}/cohortlens/{job}/{uuid.uuid4().hex}"

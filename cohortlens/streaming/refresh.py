@@ -51,7 +51,7 @@ def refresh_step(spark: SparkSession, data_dir: str, out_dir: str, dates: list[d
 
 def engagement_panel_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              dates: list[dt.date] | None = None,
-                             dates_per_step: int = 6) -> DataFrame:
+                             dates_per_step: int = 12) -> DataFrame:
     """Bring the stored panel up to date and return it.
 
     Pending dates (after the last committed one) are processed in ascending
