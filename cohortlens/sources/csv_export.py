@@ -16,9 +16,11 @@ EXPORT_COLUMNS = ["org_key", "snapshot_date", "org_name", "sector", "segment", "
                   "entry_date", "age_months", "traffic_light", "covid_update"]
 
 # Standard CSV: comma separated, quotes doubled inside quoted fields, dates
-# as YYYY-MM-DD, null and empty text both written as an empty field.
+# as YYYY-MM-DD, null and empty text both written as an empty field, and
+# leading or trailing spaces of a value kept (Spark trims them by default).
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "sep": ",", "quote": '"', "escape": '"',
-               "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": ""}
+               "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_schema() -> T.StructType:
