@@ -53,8 +53,7 @@ def org_rows(spark: SparkSession, data_dir: str, snapshots=None,
 
 def org_entry(spark: SparkSession, data_dir: str, snapshots) -> DataFrame:
     """(org_key, snapshot_date, entry_date) of the organisation at each snapshot."""
-    return (org_rows(spark, data_dir, snapshots)
-            .select("org_key", "snapshot_date", "entry_date"))
+    return org_rows(spark, data_dir, snapshots, ["entry_date"])
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, table: str = "organisation") -> dt.date:

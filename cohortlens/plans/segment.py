@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from cohortlens.functions import exprs as X
 from cohortlens.operators.frames import positions_within
 from cohortlens.plans.engagement import latest_snapshot, org_rows
-from cohortlens.sources.tables import load, load_distinct, load_keyed
+from cohortlens.sources.tables import drop_copies, load, load_distinct, load_keyed
 
 
 def segment_trend(spark: SparkSession, data_dir: str, segment: str = "Focus") -> DataFrame:
@@ -98,7 +98,7 @@ def null_profile(spark: SparkSession, data_dir: str, table: str = "organisation"
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of each action status spelling per snapshot, most frequent first."""
-    rows = load(spark, data_dir, "action").dropDuplicates()
+    rows = drop_copies(load(spark, data_dir, "action"), "action")
     counts = (rows.groupBy("snapshot_date", "status")
               .agg(F.count(F.lit(1)).cast("bigint").alias("count")))
     per_snap = Window.partitionBy("snapshot_date")

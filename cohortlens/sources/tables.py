@@ -79,9 +79,31 @@ def load_keyed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.withColumn("org_key", F.upper("org_key"))
 
 
+# The key of a reloaded copy: rows of a snapshot table that agree on these
+# columns are copies of one record (the extracts are reloaded whole).
+COPY_KEYS: dict[str, list[str]] = {
+    "organisation": ["org_key", "snapshot_date"],
+    "action": ["action_id", "snapshot_date"],
+    "outcome": ["outcome_id", "snapshot_date"],
+    "objective": ["objective_id", "snapshot_date"],
+    "fund": ["fund_id", "snapshot_date"],
+}
+
+
+def drop_copies(df: DataFrame, name: str) -> DataFrame:
+    """Reloaded copies of one record counted once.
+
+    De-duplicating on the copy key instead of the whole row lets Catalyst
+    prune the columns a query does not use (the de-duplication becomes an
+    aggregate whose unused ``first`` values are dropped), so the Parquet
+    scan reads only what the query needs.
+    """
+    return df.dropDuplicates(COPY_KEYS[name])
+
+
 def load_distinct(spark: SparkSession, data_dir: str, name: str,
                   snapshots: list | None = None) -> DataFrame:
-    """Keyed rows with exact duplicate rows (reloads) counted once.
+    """Keyed rows with reloaded copies counted once.
 
     ``snapshots`` restricts the snapshot dates first; the filter is applied
     before the de-duplication so it reaches the Parquet scan and the
@@ -90,4 +112,4 @@ def load_distinct(spark: SparkSession, data_dir: str, name: str,
     df = load_keyed(spark, data_dir, name)
     if snapshots is not None:
         df = df.where(F.col("snapshot_date").isin(*snapshots))
-    return df.dropDuplicates()
+    return drop_copies(df, name)

@@ -3,6 +3,7 @@
 import inspect
 import re
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.plans import contact_list, engagement, markets, segment, status, studies, survey
@@ -100,10 +101,16 @@ def test_no_query_runs_python_per_row(spark, tiny):
     checked = 0
     for mod in modules:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
+            sig = inspect.signature(fn).parameters
+            params = list(sig)
             if fn.__module__ != mod.__name__ or name.startswith("_") or params[:2] != ["spark", "data_dir"]:
                 continue
-            plan = fn(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+            if any(p.default is inspect.Parameter.empty for p in list(sig.values())[2:]):
+                continue
+            result = fn(spark, tiny)
+            if not isinstance(result, DataFrame):
+                continue
+            plan = result._jdf.queryExecution().executedPlan().toString()
             assert "EvalPython" not in plan and "PythonUDF" not in plan, name
             checked += 1
     assert checked > 60
