@@ -50,3 +50,10 @@ def snapshot_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
             .dropDuplicates().withColumn("org_key", F.upper("org_key")).select(*EXPORT_COLUMNS))
     write_csv(rows, f"{out}/csv")
     return read_csv_as(spark, f"{out}/csv", export_schema())
+
+
+def read_sheet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read one spreadsheet sheet landed as CSV (header row, declared
+    schema), dropping rows in which every cell is empty."""
+    rows = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return rows.dropna(how="all")
