@@ -400,24 +400,47 @@ def snapshot_feature_table(spark: SparkSession, data_dir: str, prev: dt.date = X
     return feature_rows(spark, data_dir, prev, post).select(*FEATURE_COLUMNS)
 
 
+def _cluster_wide(spark: SparkSession, data_dir: str, prev: dt.date, post: dt.date,
+                  cuts=X.CLUSTER_CUTS) -> DataFrame:
+    """One row per organisation present at both snapshots: recent actions,
+    cluster and label at each, the percentile rank at ``prev`` and the
+    change code.
+
+    The feature rows arrive partitioned by org_key (their snapshot count is
+    a window on it), so folding the two rows of an organisation into one is
+    a map-side aggregate with no further shuffle, and every measure table
+    is scanned once.
+    """
+    rows = feature_rows(spark, data_dir, prev, post).where(F.col("snapshot_count") == 2)
+    is_prev = F.col("snapshot_date") == X.d(prev)
+    is_post = F.col("snapshot_date") == X.d(post)
+    wide = rows.groupBy("org_key").agg(
+        F.max(F.when(is_prev, F.col("actions_all"))).alias("a_prev"),
+        F.max(F.when(is_post, F.col("actions_all"))).alias("a_aftr"))
+    wide = pct_rank_average(wide, "a_prev", "pct_rank")
+    for side in ("prev", "aftr"):
+        wide = wide.withColumn(f"c_{side}", X.bucket(f"a_{side}", cuts))
+        wide = wide.withColumn(f"cluster_{side}", X.label_of(f"c_{side}"))
+    return wide.withColumn("change_code", F.concat(F.substring("cluster_prev", 1, 1),
+                                                   F.substring("cluster_aftr", 1, 1)))
+
+
 def intensity_clusters(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
                        post: dt.date = X.POST, cuts=X.CLUSTER_CUTS) -> DataFrame:
     """Low/Medium/High cluster per snapshot for organisations present at both,
     the average-tie percentile rank at ``prev`` and a two-letter change code."""
-    rows = (feature_rows(spark, data_dir, prev, post).where(F.col("snapshot_count") == 2)
-            .select("org_key", "snapshot_date", "actions_all"))
-    rows = rows.withColumn("cluster", X.bucket("actions_all", cuts))
-    rows = rows.withColumn("cluster_label", X.label_of("cluster"))
-    is_prev = F.col("snapshot_date") == X.d(prev)
-    ranked = pct_rank_average(rows.where(is_prev), "actions_all", "_pct")
-    rows = ranked.unionByName(rows.where(~is_prev).withColumn("_pct", F.lit(None).cast("double")))
-    codes = rows.groupBy("org_key").agg(F.concat(
-        F.substring(F.max(F.when(F.col("snapshot_date") == X.d(prev), F.col("cluster_label"))), 1, 1),
-        F.substring(F.max(F.when(F.col("snapshot_date") == X.d(post), F.col("cluster_label"))), 1, 1)
-    ).alias("change_code"))
-    return (rows.join(codes, "org_key")
-            .select("org_key", "snapshot_date", "actions_all", F.col("_pct").alias("pct_rank"),
-                    F.col("cluster").cast("int"), "cluster_label", "change_code"))
+    wide = _cluster_wide(spark, data_dir, prev, post, cuts)
+    sides = F.explode(F.array(
+        F.struct(X.d(prev).alias("snapshot_date"), F.col("a_prev").alias("actions_all"),
+                 F.col("pct_rank"), F.col("c_prev").alias("cluster"),
+                 F.col("cluster_prev").alias("cluster_label")),
+        F.struct(X.d(post).alias("snapshot_date"), F.col("a_aftr").alias("actions_all"),
+                 F.lit(None).cast("double").alias("pct_rank"), F.col("c_aftr").alias("cluster"),
+                 F.col("cluster_aftr").alias("cluster_label"))))
+    return (wide.select("org_key", "change_code", sides.alias("_s"))
+            .select("org_key", "_s.snapshot_date", "_s.actions_all", "_s.pct_rank",
+                    F.col("_s.cluster").cast("int").alias("cluster"), "_s.cluster_label",
+                    "change_code"))
 
 
 def before_after_wide(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
@@ -447,15 +470,8 @@ def before_after_wide(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV
 def cluster_pairs(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
                   post: dt.date = X.POST) -> DataFrame:
     """Per organisation of the clusters: (cluster, label) at prev and at post."""
-    rows = intensity_clusters(spark, data_dir, prev, post)
-    is_prev = F.col("snapshot_date") == X.d(prev)
-    is_post = F.col("snapshot_date") == X.d(post)
-    return rows.groupBy("org_key").agg(
-        F.max(F.when(is_prev, F.col("cluster"))).alias("c_prev"),
-        F.max(F.when(is_post, F.col("cluster"))).alias("c_aftr"),
-        F.max(F.when(is_prev, F.col("cluster_label"))).alias("cluster_prev"),
-        F.max(F.when(is_post, F.col("cluster_label"))).alias("cluster_aftr"),
-        F.max("change_code").alias("change_code"))
+    return _cluster_wide(spark, data_dir, prev, post).select(
+        "org_key", "c_prev", "c_aftr", "cluster_prev", "cluster_aftr", "change_code")
 
 
 def cluster_transition(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
