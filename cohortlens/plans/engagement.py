@@ -70,6 +70,27 @@ def recent_actions(spark: SparkSession, data_dir: str, snapshots, months: int) -
                     X.norm_text("status").alias("status"), "start_date"))
 
 
+def action_grain(spark: SparkSession, data_dir: str, snapshots, months: int) -> DataFrame:
+    """One row per (org, snapshot, action, service type, status) of the recent
+    actions, with the action's latest start date.
+
+    Every action measure (panel counts, counts by status and by service
+    type) is derived from this one aggregate. Built with the same arguments
+    it is the same plan, so Spark computes its exchange once and reuses it,
+    and the action table is scanned once per query.
+    """
+    return (recent_actions(spark, data_dir, snapshots, months)
+            .groupBy("org_key", "snapshot_date", "action_id", "service_type", "status")
+            .agg(F.max("start_date").alias("start_max")))
+
+
+def base_actions(spark: SparkSession, data_dir: str, base: DataFrame, snapshots, months: int,
+                 on: list[str]) -> DataFrame:
+    """The per-action aggregate restricted to the organisations of ``base``
+    (Catalyst moves the restriction below the aggregate, before the shuffle)."""
+    return action_grain(spark, data_dir, snapshots, months).join(base.select(*on), on, "left_semi")
+
+
 def focus_base(spark: SparkSession, data_dir: str, base_date: dt.date) -> DataFrame:
     """Organisations whose row at ``base_date`` is in the Focus segment,
     with the attributes the panels take from that row."""
@@ -91,9 +112,7 @@ def actions_by_type_status(spark: SparkSession, data_dir: str, snapshots=STUDY_S
                            months: int = ACTION_MONTHS) -> DataFrame:
     """Distinct recent actions per (org, service type, snapshot, status), overall
     and started after the organisation's entry date at that snapshot."""
-    per_action = (recent_actions(spark, data_dir, snapshots, months)
-                  .groupBy("org_key", "service_type", "snapshot_date", "status", "action_id")
-                  .agg(F.max("start_date").alias("start_max")))
+    per_action = action_grain(spark, data_dir, snapshots, months)
     joined = per_action.join(org_entry(spark, data_dir, snapshots),
                              ["org_key", "snapshot_date"], "left")
     return (joined.groupBy("org_key", "service_type", "snapshot_date", "status")
@@ -231,13 +250,17 @@ def _panel_measures(spark, data_dir, base: DataFrame, snapshots, months, on: lis
     by (org_key, snapshot_date) (each snapshot its own base row).
     """
     entry = base.select(*on, F.col("entry_date").alias("_entry"))
-    per_action = (recent_actions(spark, data_dir, snapshots, months)
-                  .join(entry, on, "left_semi")
+    per_action = (base_actions(spark, data_dir, base, snapshots, months, on)
                   .groupBy("org_key", "snapshot_date", "action_id")
-                  .agg(F.max("start_date").alias("start_max"),
-                       F.max(F.when(F.col("service_type").isNotNull(), F.col("start_date")))
+                  .agg(F.max("start_max").alias("start_max"),
+                       F.max(F.when(F.col("service_type").isNotNull(), F.col("start_max")))
                        .alias("svc_start_max"),
-                       F.max(F.col("service_type").isNotNull()).alias("is_service")))
+                       F.max(F.col("service_type").isNotNull()).alias("is_service"),
+                       # (service type, status) pairs of the action, counted so that
+                       # the totals by status and of services sum them exactly.
+                       F.count(F.when(F.col("status").isin("proposed", "agreed"), 1)).alias("_n_active"),
+                       F.count(F.when(F.col("status") == "complete", 1)).alias("_n_complete"),
+                       F.count(F.when(F.col("service_type").isNotNull(), 1)).alias("_n_service")))
     actions = (per_action.join(entry, on)
                .groupBy("org_key", "snapshot_date").agg(
                    F.count(F.lit(1)).cast("bigint").alias("actions_all"),
@@ -245,7 +268,10 @@ def _panel_measures(spark, data_dir, base: DataFrame, snapshots, months, on: lis
                    .alias("actions_aftr"),
                    F.count(F.when(F.col("is_service"), 1)).cast("bigint").alias("service_actions_all"),
                    F.count(F.when(F.col("svc_start_max") > F.col("_entry"), 1)).cast("bigint")
-                   .alias("service_actions_aftr")))
+                   .alias("service_actions_aftr"),
+                   F.sum("_n_active").cast("bigint").alias("active"),
+                   F.sum("_n_complete").cast("bigint").alias("complete"),
+                   F.sum("_n_service").cast("bigint").alias("service_total")))
     objectives = (load_distinct(spark, data_dir, "objective", snapshots)
                   .where(X.is_live_status("status"))
                   .join(entry, on)
@@ -255,8 +281,11 @@ def _panel_measures(spark, data_dir, base: DataFrame, snapshots, months, on: lis
                             .otherwise(F.lit(0))).cast("bigint").alias("objectives_aftr")))
     funds = (active_fund_rows(spark, data_dir, snapshots)
              .join(entry, on, "left_semi")
+             .groupBy("org_key", "snapshot_date", "fund_type", "fund_id")
+             .agg(F.max("amount_approved").alias("_amount"))
              .groupBy("org_key", "snapshot_date")
-             .agg(F.count_distinct("fund_id").cast("bigint").alias("active_funds")))
+             .agg(F.count_distinct("fund_id").cast("bigint").alias("active_funds"),
+                  F.sum("_amount").cast("decimal(18,2)").alias("fund_amount")))
     return actions, objectives, funds
 
 
@@ -265,13 +294,19 @@ PANEL_COLUMNS = ["org_key", "snapshot_date", "org_name", "sector", "segment", "e
                  "service_actions_aftr", "objectives_all", "objectives_aftr", "active_funds"]
 
 
-def _finish_panel(rows: DataFrame, measures, cutoff) -> DataFrame:
+# Action counts by status, the service total (distinct actions per service
+# type summed) and the approved amount of the active funds, kept by the
+# feature table next to the panel columns.
+STATUS_COLUMNS = ["active", "complete", "service_total", "fund_amount"]
+
+
+def _finish_panel(rows: DataFrame, measures, cutoff, extra: list[str] = ()) -> DataFrame:
     keys = ["org_key", "snapshot_date"]
     actions, objectives, funds = measures
     panel = (rows.join(actions, keys, "left").join(objectives, keys, "left")
              .join(funds, keys, "left"))
     return (panel.withColumn("is_new", X.is_new("entry_date", cutoff))
-            .withColumn("cohort", X.cohort("entry_date")).select(*PANEL_COLUMNS))
+            .withColumn("cohort", X.cohort("entry_date")).select(*PANEL_COLUMNS, *extra))
 
 
 def engagement_panel(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
@@ -284,14 +319,16 @@ def engagement_panel(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
 
 
 def panel_for(spark: SparkSession, data_dir: str, snapshots, base_date: dt.date,
-              cutoff: dt.date = X.FOCUS_CUTOFF, months: int = ACTION_MONTHS) -> DataFrame:
-    """The engagement panel for any set of snapshots, the base taken at ``base_date``."""
+              cutoff: dt.date = X.FOCUS_CUTOFF, months: int = ACTION_MONTHS,
+              with_status: bool = False) -> DataFrame:
+    """The engagement panel for any set of snapshots, the base taken at ``base_date``
+    (``with_status`` adds the action counts by status and the service total)."""
     snapshots = list(snapshots)
     base = focus_base(spark, data_dir, base_date)
     rows = (org_rows(spark, data_dir, snapshots).select("org_key", "snapshot_date", "segment")
             .join(base, "org_key"))
     measures = _panel_measures(spark, data_dir, base, snapshots, months, ["org_key"])
-    return _finish_panel(rows, measures, cutoff)
+    return _finish_panel(rows, measures, cutoff, STATUS_COLUMNS if with_status else [])
 
 
 def panel_each_date(spark: SparkSession, data_dir: str, snapshots,
@@ -364,16 +401,12 @@ def feature_rows(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
     """
     snaps = sorted({prev, post})
     keys = ["org_key", "snapshot_date"]
-    panel = engagement_panel(spark, data_dir, prev, post)
-    status = status_action_wide(spark, data_dir, snaps).select(*keys, "active", "complete")
-    service = (service_action_wide(spark, data_dir, snaps).groupBy(*keys)
-               .agg(F.sum("actions").alias("service_total")))
+    # Counts by status and the service total come from the panel's own
+    # per-action aggregate, so the action table is scanned once.
+    panel = panel_for(spark, data_dir, snaps, post, with_status=True)
     outcomes = outcomes_summary(spark, data_dir, snaps).select(
         *keys, "outcome_all", "deals_all", "amount_all")
-    funds = (funds_summary(spark, data_dir, snaps).groupBy(*keys)
-             .agg(F.sum("amount").alias("fund_amount")))
-    joined = (panel.join(status, keys, "left").join(service, keys, "left")
-              .join(outcomes, keys, "left").join(funds, keys, "left"))
+    joined = panel.join(outcomes, keys, "left")
     counts = ["actions_all", "actions_aftr", "service_actions_all", "service_actions_aftr",
               "objectives_all", "objectives_aftr", "active_funds", "active", "complete",
               "service_total", "outcome_all", "deals_all"]
