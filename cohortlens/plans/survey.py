@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import exprs as X
 from cohortlens.operators.frames import category_values, first_per_key, first_present_per_key
+from cohortlens.operators.stats import pearson_sql
 from cohortlens.plans.engagement import cluster_pairs, intensity_clusters, latest_snapshot
 from cohortlens.sources.tables import load, load_keyed
 
@@ -238,13 +239,13 @@ def _label_code(col: str) -> Column:
     return expr
 
 
-def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
+def _pearson(x: str, y: str) -> tuple[Column, Column]:
     """(n, corr) over rows where both are present; corr null if n < 2 or a variance is 0."""
-    both = x.isNotNull() & y.isNotNull()
-    xx, yy = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
-    n = F.count(xx)
-    ok = (n >= 2) & (F.var_pop(xx) > 0) & (F.var_pop(yy) > 0)
-    return n.cast("bigint"), F.when(ok, F.corr(xx, yy))
+    both = f"`{x}` IS NOT NULL AND `{y}` IS NOT NULL"
+    xx = f"CAST(CASE WHEN {both} THEN `{x}` END AS DOUBLE)"
+    yy = f"CAST(CASE WHEN {both} THEN `{y}` END AS DOUBLE)"
+    n = f"count({xx})"
+    return F.expr(n).cast("bigint"), F.expr(pearson_sql(xx, yy, n))
 
 
 def nps_intensity_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +254,7 @@ def nps_intensity_corr(spark: SparkSession, data_dir: str) -> DataFrame:
         _label_code("label").alias("label_code"), "final_score", "nps_code")
     aggs = []
     for x in ("label_code", "final_score"):
-        n, c = _pearson(F.col(x), F.col("nps_code"))
+        n, c = _pearson(x, "nps_code")
         aggs += [n.alias(f"n_{x}"), c.alias(f"c_{x}")]
     wide = rows.agg(*aggs)
     pairs = F.explode(F.array(*[F.struct(F.lit(x).alias("x"), F.col(f"n_{x}").alias("n"),

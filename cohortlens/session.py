@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 # Settings every job of the library relies on: adaptive execution (partition
 # coalescing and skew-join splitting for the one very large organisation),
 # ANSI arithmetic, UTC session time and dynamic partition overwrite so that a
-# rerun of one snapshot replaces only that snapshot's folder.
+# rerun of one snapshot replaces only that snapshot's folder. Python call-site
+# capture for error messages is off: it costs several JVM round trips per
+# column function while a plan is built, and the plans here are large.
 DEFAULT_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

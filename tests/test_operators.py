@@ -169,3 +169,24 @@ def test_join_null_safe_matches_plain_join_without_nulls(spark, how):
     a = sorted(map(tuple, R.join_null_safe(left, right, ["k"], how).collect()))
     b = sorted(map(tuple, left.join(right, ["k"], how).select("k", "l", "r").collect()))
     assert a == b
+
+
+def test_corr_pairs_against_brute_force(spark):
+    from cohortlens.operators.stats import corr_pairs
+    import numpy as np
+    rows = [(1.0, 2.0, 5.0, None), (2.0, None, 5.0, 1.0), (3.0, 7.0, 5.0, 2.0),
+            (4.0, 1.0, 5.0, None), (None, 3.0, 5.0, 4.0), (6.0, 6.0, 5.0, 3.0)]
+    cols = ["a", "b", "k", "s"]
+    df = spark.createDataFrame(rows, "a double, b double, k double, s double")
+    got = {(r.a, r.b): (r.n, r.corr) for r in corr_pairs(df, cols).collect()}
+    assert len(got) == 16
+    for i, x in enumerate(cols):
+        for j, y in enumerate(cols):
+            pairs = [(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None]
+            n, c = got[(x, y)]
+            assert n == len(pairs)
+            xs, ys = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
+            if len(pairs) < 2 or xs.var() == 0 or ys.var() == 0:
+                assert c is None
+            else:
+                assert abs(c - float(np.corrcoef(xs, ys)[0, 1])) < 1e-9
