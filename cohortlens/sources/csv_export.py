@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from cohortlens.functions import exprs as X
 from cohortlens.session import shared_dir
-from cohortlens.sources.tables import SCHEMAS, load
+from cohortlens.sources.tables import SCHEMAS, drop_copies, load
 
 EXPORT_COLUMNS = ["org_key", "snapshot_date", "org_name", "sector", "segment", "prev_segment",
                   "entry_date", "age_months", "traffic_light", "covid_update"]
@@ -46,8 +46,9 @@ def snapshot_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the organisation rows of ``snapshot`` (copies once, keys upper-cased)
     as CSV and return the file read back with the export schema."""
     out = (out_dir or shared_dir(spark, "snapshot_csv_export")).rstrip("/")
-    rows = (load(spark, data_dir, "organisation").where(F.col("snapshot_date") == X.d(snapshot))
-            .dropDuplicates().withColumn("org_key", F.upper("org_key")).select(*EXPORT_COLUMNS))
+    rows = load(spark, data_dir, "organisation").where(F.col("snapshot_date") == X.d(snapshot))
+    rows = (drop_copies(rows, "organisation").withColumn("org_key", F.upper("org_key"))
+            .select(*EXPORT_COLUMNS))
     write_csv(rows, f"{out}/csv")
     return read_csv_as(spark, f"{out}/csv", export_schema())
 

@@ -2,7 +2,7 @@
 
 Each loader reads with the declared schema, normalises keys and text,
 routes rows with missing keys to a quarantine folder, keeps one row per key
-(exact copies once, then the latest ``loaded_at``) and writes the result.
+(exact copies once, otherwise the latest ``loaded_at``) and writes the result.
 Snapshot tables are written partitioned by snapshot_date with dynamic
 partition overwrite: loading some snapshots again replaces exactly those
 partitions, and a stopped load leaves the previous partitions in place
@@ -52,7 +52,9 @@ def _load_snapshot(spark: SparkSession, data_dir: str, table: str, out: str,
     rows = raw.select(*clean, valid.alias("_valid"))
     (rows.where(~F.col("_valid")).drop("_valid").write.mode("overwrite")
      .parquet(f"{out}/_quarantine"))
-    good = rows.where("_valid").drop("_valid").dropDuplicates()
+    good = rows.where("_valid").drop("_valid")
+    # One aggregate per key: exact copies collapse into one row and, of rows
+    # that differ, the latest load wins (ties broken by the row's values).
     picked = latest_per_key(good, keys, ["loaded_at"])
     columns = [c for c in good.columns]
     result = picked.select(*columns)
