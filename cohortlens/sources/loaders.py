@@ -50,8 +50,9 @@ def _load_snapshot(spark: SparkSession, data_dir: str, table: str, out: str,
     for c in required:
         valid = valid & F.col(c).isNotNull()
     rows = raw.select(*clean, valid.alias("_valid"))
-    (rows.where(~F.col("_valid")).drop("_valid").write.mode("overwrite")
-     .parquet(f"{out}/_quarantine"))
+    # Quarantined rows are kept per snapshot like the table, so reloading some
+    # snapshots replaces only their quarantined rows.
+    write_snapshot_table(rows.where(~F.col("_valid")).drop("_valid"), f"{out}/_quarantine")
     good = rows.where("_valid").drop("_valid")
     # One aggregate per key: exact copies collapse into one row and, of rows
     # that differ, the latest load wins (ties broken by the row's values).

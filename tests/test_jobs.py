@@ -33,9 +33,11 @@ def test_org_load_quarantines_and_replaces_one_partition(spark, tiny, scratch_di
     got = table.where((F.col("org_key") == first.k) & (F.col("snapshot_date") == first.snapshot_date))
     assert [r.manager for r in got.collect()] == ["Reloaded"]
     before = rows(table)
-    one = sorted({r.snapshot_date for r in table.select("snapshot_date").collect()})[0]
+    bad_date = bad.collect()[0].snapshot_date
+    one = sorted({r.snapshot_date for r in table.select("snapshot_date").collect()} - {bad_date})[0]
     again = loaders.org_snapshot_load(spark, src, out, snapshots=[one])
     assert rows(again) == before
+    assert spark.read.parquet(f"{out}/_quarantine").count() == 1
 
 
 def test_invite_load_keeps_one_row_per_triple(spark, tiny, scratch_dir):
