@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cleaning as C
 from cohortlens.operators import reshape as R
-from cohortlens.sources.csv_export import read_sheet, write_csv
+from cohortlens.sources.csv_export import dated_path, read_dated_csv, read_sheet, write_csv
 from cohortlens.sources.sql import run_sql
 from tests.conftest import data_root
 
@@ -190,3 +190,13 @@ def test_corr_pairs_against_brute_force(spark):
                 assert c is None
             else:
                 assert abs(c - float(np.corrcoef(xs, ys)[0, 1])) < 1e-9
+
+
+def test_dated_csv_by_template(spark, scratch_dir):
+    df = spark.createDataFrame([("a", 1), ("b", None)], "name string, n int")
+    day = dt.date(2021, 5, 2)
+    template = scratch_dir + "/extract_{date:%Y%m%d}.csv"
+    assert dated_path(template, day).endswith("/extract_20210502.csv")
+    write_csv(df, dated_path(template, day))
+    back = read_dated_csv(spark, template, day, df.schema)
+    assert sorted((r.name, r.n) for r in back.collect()) == [("a", 1), ("b", None)]
