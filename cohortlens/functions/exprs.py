@@ -216,9 +216,10 @@ def scrub_newlines(col: str | Column) -> Column:
 
 
 def blank_to_null(col: str | Column) -> Column:
-    """Null when the text is null, empty or only white space."""
+    """Null when the text is null, empty or only white space (spaces, tabs,
+    line breaks), else the text unchanged."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.when(F.trim(col) != "", col)
+    return F.when(~col.rlike(r"^\s*$"), col)
 
 
 def collapse_spaces(col: str | Column) -> Column:

@@ -4,7 +4,7 @@ with a as (
            case when regexp_matches(right(wave_year, 4), '^\d{4}$') then cast(right(wave_year, 4) as integer) end
                as fiscal_year,
            try_cast(nullif(regexp_extract(wave_year, 'wave (\d+)', 1), '') as integer) as wave,
-           question, case when trim(answer) <> '' then answer end as answer
+           question, case when not regexp_matches(answer, '^\s*$') then answer end as answer
     from survey_answer
 ),
 v as (select * from a where fiscal_year is not null and wave is not null)

@@ -119,3 +119,10 @@ def test_category_values_bound(spark):
     assert frames.category_values(df, "c") == ["0", "1", "2", "3", "4"]
     with pytest.raises(ValueError):
         frames.category_values(df, "c", limit=3)
+
+
+def test_blank_text_is_null(spark):
+    from cohortlens.functions.exprs import blank_to_null
+    df = spark.createDataFrame([("",), ("  ",), ("\t\n",), (None,), (" a ",), ("a\n",)], "s string")
+    got = [r.v for r in df.select(blank_to_null("s").alias("v")).collect()]
+    assert got == [None, None, None, None, " a ", "a\n"]
