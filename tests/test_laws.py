@@ -114,3 +114,16 @@ def test_no_query_runs_python_per_row(spark, tiny):
             assert "EvalPython" not in plan and "PythonUDF" not in plan, name
             checked += 1
     assert checked > 60
+
+
+def test_pca_matches_numpy(spark, sf001):
+    import numpy as np
+    scaled = studies.minmax_scale(spark, sf001).toPandas().sort_values("org_key")
+    got = studies.pca_2d(spark, sf001).toPandas().sort_values("org_key")
+    x = scaled[studies.SCALED].to_numpy(dtype=float)
+    x = np.nan_to_num(x - np.nanmean(x, axis=0))
+    vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
+    for n, idx in enumerate(np.argsort(vals)[::-1][:2], start=1):
+        v = vecs[:, idx]
+        v = -v if v[np.argmax(np.abs(v))] < 0 else v
+        assert np.allclose(got[f"pc{n}"].to_numpy(), x @ v, atol=1e-9)
