@@ -150,8 +150,7 @@ def pct_rank_average(df: DataFrame, col: str, name: str) -> DataFrame:
     values = (df.where(F.col(col).isNotNull()).groupBy(col)
               .agg(F.count(F.lit(1)).alias("_n")))
     below = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    values = (values.withColumn("_below", F.coalesce(F.sum("_n").over(below), F.lit(0)))
-              .withColumn("_total", F.sum("_n").over(Window.partitionBy()))
-              .select(col, ((F.col("_below") + (F.col("_n") + 1) / 2.0) / F.col("_total") * 100.0)
-                      .alias(name)))
+    below_n = F.coalesce(F.sum("_n").over(below), F.lit(0))
+    total = F.sum("_n").over(Window.partitionBy())
+    values = values.select(col, ((below_n + (F.col("_n") + 1) / 2.0) / total * 100.0).alias(name))
     return df.join(values, col, "left")

@@ -451,11 +451,14 @@ def _cluster_wide(spark: SparkSession, data_dir: str, prev: dt.date, post: dt.da
         F.max(F.when(is_prev, F.col("actions_all"))).alias("a_prev"),
         F.max(F.when(is_post, F.col("actions_all"))).alias("a_aftr"))
     wide = pct_rank_average(wide, "a_prev", "pct_rank")
-    for side in ("prev", "aftr"):
-        wide = wide.withColumn(f"c_{side}", X.bucket(f"a_{side}", cuts))
-        wide = wide.withColumn(f"cluster_{side}", X.label_of(f"c_{side}"))
-    return wide.withColumn("change_code", F.concat(F.substring("cluster_prev", 1, 1),
-                                                   F.substring("cluster_aftr", 1, 1)))
+    # One projection for every derived column (each withColumn would analyse
+    # the whole plan again).
+    c_prev, c_aftr = X.bucket("a_prev", cuts), X.bucket("a_aftr", cuts)
+    l_prev, l_aftr = X.label_of(c_prev), X.label_of(c_aftr)
+    return wide.select(
+        "org_key", "a_prev", "a_aftr", "pct_rank", c_prev.alias("c_prev"), c_aftr.alias("c_aftr"),
+        l_prev.alias("cluster_prev"), l_aftr.alias("cluster_aftr"),
+        F.concat(F.substring(l_prev, 1, 1), F.substring(l_aftr, 1, 1)).alias("change_code"))
 
 
 def intensity_clusters(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
