@@ -35,3 +35,10 @@ def child_names(spark: SparkSession, path: str, with_file: str | None = None) ->
             continue
         names.append(name)
     return sorted(names)
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job wrote itself in this run."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

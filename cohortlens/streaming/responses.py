@@ -6,8 +6,10 @@ as in the batch loader and aggregated per (contact, wave, fiscal year) with
 may arrive months after its wave and must still replace an older one, so
 the state holds one row per triple (the size of the output table itself).
 The state lives in the checkpoint; each trigger's changed rows are upserted
-into a versioned output table, so a restart from the checkpoint neither
-loses nor double-counts an answer.
+into the output table, partitioned by fiscal year and wave, replacing only
+the partitions the trigger touched. The upsert is idempotent, so a restart
+from the checkpoint (which replays an unfinished trigger) neither loses nor
+double-counts an answer.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from cohortlens.plans.survey import latest_of, parse_responses
 from cohortlens.session import shared_dir
 from cohortlens.sources.tables import SCHEMAS
-from cohortlens.streaming.upsert import read_latest, upsert_version
+from cohortlens.streaming.upsert import read_table, upsert_partitions
 
 KEYS = ["contact_key", "wave", "fiscal_year"]
+PARTITIONS = ["fiscal_year", "wave"]
 OUTPUT_COLUMNS = ["contact_key", "wave", "fiscal_year", "response_id", "nps_code", "raw_score",
                   "nps_category", "submitted_at", "answers"]
 
@@ -39,20 +42,26 @@ def run_response_stream(spark: SparkSession, source: str, base_path: str, out_di
                         files_per_trigger: int = 1) -> DataFrame:
     """Process every file under ``source`` not yet in the checkpoint, upsert the
     changed rows, stop, and return the output table."""
-    table_root = f"{out_dir}/table"
+    table_root = f"{out_dir}/latest"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch.sparkSession, table_root, batch, KEYS, batch_id)
+        # The merge reads the batch three times; keep it instead of running
+        # the stateful aggregation again for each read.
+        kept = batch.persist()
+        try:
+            upsert_partitions(kept.sparkSession, table_root, kept, KEYS, PARTITIONS, batch_id)
+        finally:
+            kept.unpersist()
 
     query = (latest_answer_stream(spark, source, base_path, files_per_trigger)
              .writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    result = read_latest(spark, table_root)
+    schema = latest_answer_stream(spark, source, base_path).schema
+    result = read_table(spark, table_root, schema)
     if result is None:
-        empty = latest_answer_stream(spark, source, base_path).schema
-        return spark.createDataFrame([], empty)
+        return spark.createDataFrame([], schema)
     return result.select(*OUTPUT_COLUMNS)
 
 

@@ -1,52 +1,52 @@
-"""Upserts into a Parquet table kept as committed versions.
+"""Upserts into a Parquet table partitioned by a few low-cardinality columns.
 
-Each micro-batch (or refresh step) writes a complete new version folder
-named by its batch id; a version counts only once Spark's ``_SUCCESS``
-marker is in it. Replaying a batch after a failure rewrites the same folder
-from the same inputs, so the newest committed version is always the result
-of every batch up to it, exactly once.
+A batch replaces, inside the partitions it touches, the rows whose keys it
+holds; every other partition is left as it is, so a batch costs the size of
+the partitions it touches, not of the table. The merged partitions are first
+staged (Spark does not overwrite a path it is reading) and then swapped in
+with dynamic partition overwrite.
+
+Replaying a batch after a failure is safe: replacing keys with the same rows
+again gives the same table, whether the failure came before the staging
+write, between it and the swap, or during the swap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.sources.storage import child_names
-
-VERSION_DIGITS = 20
-
-
-def version_name(batch_id: int) -> str:
-    return f"v{batch_id:0{VERSION_DIGITS}d}"
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    return [n for n in child_names(spark, root, with_file="_SUCCESS") if n.startswith("v")]
+from cohortlens.sources.storage import exists, remove_staging
 
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The newest committed version, or None when nothing is committed yet."""
-    versions = committed_versions(spark, root)
-    if not versions:
+def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The table under ``root``, or None before the first batch."""
+    path = f"{root}/table"
+    if not exists(spark, path):
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root}/{versions[-1]}")
-
-
-def upsert_version(spark: SparkSession, root: str, batch: DataFrame, keys: list[str],
-                   batch_id: int) -> None:
-    """Write version ``batch_id`` = the previous committed version with the
-    rows of ``batch`` replacing those of equal ``keys``."""
-    target = version_name(batch_id)
-    earlier = [v for v in committed_versions(spark, root) if v < target]
-    batch = batch.persist()
-    try:
-        if earlier:
-            base = spark.read.schema(batch.schema).parquet(f"{root}/{earlier[-1]}")
-            merged = (base.join(batch.select(*keys), keys, "left_anti")
-                      .unionByName(batch))
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(f"{root}/{target}")
-    finally:
-        batch.unpersist()
+    return reader.parquet(path)
+
+
+def upsert_partitions(spark: SparkSession, root: str, batch: DataFrame, keys: list[str],
+                      partitions: list[str], batch_id: int) -> None:
+    """Replace the rows of ``batch``'s keys in the partitions it touches.
+
+    ``partitions`` must be among ``keys``, so a key lives in one partition.
+    """
+    table = f"{root}/table"
+    staging = f"{root}/_staging/{batch_id}"
+    current = read_table(spark, root, batch.schema)
+    if current is None:
+        merged = batch
+    else:
+        # The touched partitions are few (one per fiscal year and wave), so
+        # the semi join prunes the read to them.
+        touched = batch.select(*partitions).distinct()
+        merged = (current.join(touched, partitions, "left_semi")
+                  .join(batch.select(*keys), keys, "left_anti")
+                  .unionByName(batch))
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.schema(batch.schema).parquet(staging)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(table))
+    remove_staging(spark, staging)

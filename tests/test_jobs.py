@@ -96,3 +96,22 @@ def test_schemas_are_declared_for_every_source_table():
     assert set(SCHEMAS) >= {"organisation", "action", "outcome", "objective", "fund",
                             "customer_market", "survey_invite", "survey_response", "survey_answer",
                             "intensity_score"}
+
+
+def test_partition_upsert_is_idempotent_and_leaves_other_partitions(spark, scratch_dir):
+    from cohortlens.streaming.upsert import read_table, upsert_partitions
+    schema = "contact_key string, wave int, fiscal_year int, score int"
+    keys, parts = ["contact_key", "wave", "fiscal_year"], ["fiscal_year", "wave"]
+    root = f"{scratch_dir}/t"
+    first = spark.createDataFrame([("a", 1, 2020, 1), ("b", 1, 2020, 2), ("a", 2, 2021, 3)], schema)
+    upsert_partitions(spark, root, first, keys, parts, 0)
+    other = f"{root}/table/fiscal_year=2021/wave=2"
+    before = sorted(os.listdir(other))
+    second = spark.createDataFrame([("a", 1, 2020, 9), ("c", 1, 2020, 4)], schema)
+    upsert_partitions(spark, root, second, keys, parts, 1)
+    upsert_partitions(spark, root, second, keys, parts, 1)
+    got = sorted(tuple(r) for r in read_table(spark, root, first.schema)
+                 .select("contact_key", "wave", "fiscal_year", "score").collect())
+    assert got == [("a", 1, 2020, 9), ("a", 2, 2021, 3), ("b", 1, 2020, 2), ("c", 1, 2020, 4)]
+    assert sorted(os.listdir(other)) == before
+    assert not os.path.exists(f"{root}/_staging/1")
