@@ -112,12 +112,17 @@ def actions_by_type_status(spark: SparkSession, data_dir: str, snapshots=STUDY_S
                            months: int = ACTION_MONTHS) -> DataFrame:
     """Distinct recent actions per (org, service type, snapshot, status), overall
     and started after the organisation's entry date at that snapshot."""
-    per_action = action_grain(spark, data_dir, snapshots, months)
-    joined = per_action.join(org_entry(spark, data_dir, snapshots),
-                             ["org_key", "snapshot_date"], "left")
+    # Only the start date is compared with the entry date, so actions are
+    # first counted per start date: an organisation with very many actions
+    # reaches the join with one row per (type, status, start date).
+    per_date = (action_grain(spark, data_dir, snapshots, months)
+                .groupBy("org_key", "snapshot_date", "service_type", "status", "start_max")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    joined = per_date.join(org_entry(spark, data_dir, snapshots),
+                           ["org_key", "snapshot_date"], "left")
+    after = F.sum(F.when(F.col("start_max") > F.col("entry_date"), F.col("_n")))
     return (joined.groupBy("org_key", "service_type", "snapshot_date", "status")
-            .agg(F.count(F.lit(1)).alias("actions_all"),
-                 F.count(F.when(F.col("start_max") > F.col("entry_date"), 1)).alias("actions_aftr"))
+            .agg(F.sum("_n").alias("actions_all"), F.coalesce(after, F.lit(0)).alias("actions_aftr"))
             .select("org_key", "service_type", "snapshot_date", "status",
                     F.col("actions_all").cast("bigint"), F.col("actions_aftr").cast("bigint")))
 
@@ -130,19 +135,25 @@ def outcomes_summary(spark: SparkSession, data_dir: str, snapshots=STUDY_SNAPSHO
             .where((F.col("status") == "Complete") & F.col("stage").isin(*stages))
             .where(F.coalesce(F.col("approval_date") >= since, F.lit(False))
                    | F.coalesce(F.col("created_date") >= since, F.lit(False))))
-    rows = rows.join(org_entry(spark, data_dir, snapshots), ["org_key", "snapshot_date"], "left")
+    # Only the approval date is compared with the entry date, so outcomes are
+    # first summed per (stage, approval date) before the join.
+    per_date = rows.groupBy("org_key", "snapshot_date", "stage", "approval_date").agg(
+        F.sum("amount").alias("_amount"), F.sum("outcome_count").alias("_count"),
+        F.count(F.lit(1)).alias("_n"))
+    rows = per_date.join(org_entry(spark, data_dir, snapshots), ["org_key", "snapshot_date"], "left")
     aftr = F.coalesce(F.col("approval_date") > F.col("entry_date"), F.lit(False))
 
     def stage_count(stage, cond=None):
         c = F.col("stage") == stage
-        return F.count(F.when(c if cond is None else c & cond, 1)).cast("bigint")
+        hits = F.sum(F.when(c if cond is None else c & cond, F.col("_n")))
+        return F.coalesce(hits, F.lit(0)).cast("bigint")
 
     return (rows.groupBy("org_key", "snapshot_date").agg(
-        F.sum("amount").cast("decimal(18,2)").alias("amount_all"),
-        F.sum(F.when(aftr, F.col("amount")).otherwise(F.lit(0))).cast("decimal(18,2)")
+        F.sum("_amount").cast("decimal(18,2)").alias("amount_all"),
+        F.sum(F.when(aftr, F.col("_amount")).otherwise(F.lit(0))).cast("decimal(18,2)")
         .alias("amount_aftr"),
-        F.sum("outcome_count").cast("bigint").alias("outcome_all"),
-        F.sum(F.when(aftr, F.col("outcome_count")).otherwise(F.lit(0))).cast("bigint")
+        F.sum("_count").cast("bigint").alias("outcome_all"),
+        F.sum(F.when(aftr, F.col("_count")).otherwise(F.lit(0))).cast("bigint")
         .alias("outcome_aftr"),
         stage_count("Deal").alias("deals_all"), stage_count("Deal", aftr).alias("deals_aftr"),
         stage_count("IGO").alias("igos_all"), stage_count("IGO", aftr).alias("igos_aftr"),
@@ -187,11 +198,14 @@ def objectives_category(spark: SparkSession, data_dir: str, snapshots=STUDY_SNAP
             .where(X.collapse_spaces("objective_name").contains(text))
             .where(X.is_live_status("status"))
             .where(F.col("created_on") >= X.months_before("snapshot_date", months)))
-    rows = rows.join(org_entry(spark, data_dir, snapshots), ["org_key", "snapshot_date"], "left")
+    # Summed per creation date first: the entry date is compared with it alone.
+    per_date = (rows.groupBy("org_key", "snapshot_date", "created_on")
+                .agg(F.sum("objective_count").alias("_count")))
+    rows = per_date.join(org_entry(spark, data_dir, snapshots), ["org_key", "snapshot_date"], "left")
     aftr = F.coalesce(F.col("created_on") > F.col("entry_date"), F.lit(False))
     return (rows.groupBy("org_key", "snapshot_date")
-            .agg(F.sum("objective_count").cast("bigint").alias("obj_all"),
-                 F.sum(F.when(aftr, F.col("objective_count")).otherwise(F.lit(0)))
+            .agg(F.sum("_count").cast("bigint").alias("obj_all"),
+                 F.sum(F.when(aftr, F.col("_count")).otherwise(F.lit(0)))
                  .cast("bigint").alias("obj_aftr")))
 
 
