@@ -286,12 +286,15 @@ def _panel_measures(spark, data_dir, base: DataFrame, snapshots, months, on: lis
                    F.sum("_n_active").cast("bigint").alias("active"),
                    F.sum("_n_complete").cast("bigint").alias("complete"),
                    F.sum("_n_service").cast("bigint").alias("service_total")))
+    # Summed per creation date before the join: only that date meets the entry date.
     objectives = (load_distinct(spark, data_dir, "objective", snapshots)
                   .where(X.is_live_status("status"))
+                  .groupBy("org_key", "snapshot_date", "created_on")
+                  .agg(F.sum("objective_count").alias("_count"))
                   .join(entry, on)
                   .groupBy("org_key", "snapshot_date").agg(
-                      F.sum("objective_count").cast("bigint").alias("objectives_all"),
-                      F.sum(F.when(F.col("created_on") > F.col("_entry"), F.col("objective_count"))
+                      F.sum("_count").cast("bigint").alias("objectives_all"),
+                      F.sum(F.when(F.col("created_on") > F.col("_entry"), F.col("_count"))
                             .otherwise(F.lit(0))).cast("bigint").alias("objectives_aftr")))
     funds = (active_fund_rows(spark, data_dir, snapshots)
              .join(entry, on, "left_semi")
