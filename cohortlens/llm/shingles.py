@@ -25,21 +25,20 @@ class Powers:
             steps[1:] = pow(MULTIPLIER, -1, 1 << 64)
             self.down = np.multiply.accumulate(steps)
 
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each slice of bytes. The polynomial of a slice is the
+        difference of two running sums, moved to the start, so no slice is looped over."""
+        self.reach(len(data) + 1)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[: len(data)], out=sums[1:])
+        return mixed((sums[ends] - sums[starts]) * self.down[starts])
 
-def word_hashes(text: str | None, powers: Powers) -> np.ndarray:
-    """A 64-bit hash of each word (between ASCII white space, A-Z lower-cased).
 
-    The polynomial of a word's bytes is the difference of two running sums over
-    the whole text, moved to the text's start, so no word is looped over.
-    """
+def word_hashes(text: str | None, powers: Powers) -> np.ndarray:
+    """A 64-bit hash of each word (between ASCII white space, A-Z lower-cased)."""
     data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
-    space = SPACES[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True]))))
-    starts, ends = edges[::2], edges[1::2]
-    powers.reach(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers.up[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers.down[starts])
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], SPACES[data], [True]))))
+    return powers.hashes(data, edges[::2], edges[1::2])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
