@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Edges that one task handles.
+TASK_ROWS = 100_000
+
+
 def _least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least"))
 
@@ -28,11 +32,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (now := _state(edges)) != before:
         before = now
+        edges = edges.coalesce(now[0] // TASK_ROWS + 1)  # few edges need few files
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = _least_neighbour(both).select("a", F.least("a", "least").alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = _least_neighbour(large)
         small = large.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = small.unionByName(least.withColumnRenamed("least", "b")).distinct().checkpoint()
+        edges = small.unionByName(least.withColumnRenamed("least", "b")).distinct().coalesce(now[0] // TASK_ROWS + 1).checkpoint()
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return roots.unionByName(edges.select(F.col("a").alias("node"), F.col("b").alias("component")))

@@ -6,9 +6,10 @@ are candidates. A collision-corrected estimate from all registers drops hopeless
 pairs, and the full shingle sets decide on the rest.
 
 Candidates are compared through the smallest member of each bucket first, so a group
-of copies costs one comparison a member. Only members that this leaves apart are
-compared with each other; a large bucket of such members is first split by further
-bands. The last band compares what is left, so no candidate is given up.
+of copies costs one comparison a member. Members that this leaves apart are all
+compared in small buckets. In large ones they are compared with a few members drawn
+anew in each round, for as long as rounds find links; large buckets without a common
+core are split by further bands. The work so stays in proportion to the members.
 """
 
 from __future__ import annotations
@@ -22,15 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
+from cohortlens.llm.grams import to_all
 from cohortlens.llm.rows import key_type, read, texts
 from cohortlens.llm.shingles import MANTISSA_BITS, Powers, registers, shingle_set
 
 #: Registers a band: four of two bytes are one 64-bit key.
 BAND_BYTES = 8
-#: Members up to which those left apart in a bucket are all compared with each other.
-SMALL_BUCKET = 50
+#: Members up to which all those left apart in a bucket are compared with each other.
+SMALL_BUCKET = 12
+#: Members of a larger bucket with which, in each round, those left apart are compared.
+CENTRES = 3
+#: Pairs that one task handles.
+TASK_PAIRS = 10_000
 #: Standard deviations by which an estimate may fall short before a pair is dropped.
-SLACK = 4
+SLACK = 3
 
 
 def _sketches(docs: DataFrame, key: str, text: str, words: int, bands: int) -> DataFrame:
@@ -59,7 +65,7 @@ def _sets(docs: DataFrame, key: str, text: str, words: int, wanted: DataFrame) -
             found = [shingle_set(value, words, powers).tobytes() for value in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["node", "shingles"])
 
-    rows = texts(docs, key, text)
+    rows, wanted = texts(docs, key, text), to_all(wanted.checkpoint())
     return rows.join(wanted, rows["doc_id"] == wanted["node"], "left_semi").mapInArrow(
         sets, f"node {key_type(docs, key)}, shingles binary")
 
@@ -104,13 +110,19 @@ def _band_key(band, registers_column):
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Rows of (bucket, node, band) whose bucket has several nodes, with its ``first``
-    and its ``size``."""
-    buckets = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                         F.count("*").alias("size")).where("first < last").drop("last")
+    """Rows of (bucket, node, band) whose bucket has several nodes, and its ``first``."""
+    buckets = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where(
+        "first < last").drop("last")
     return rows.join(buckets, "bucket")
 
 
+def _centres(rows: DataFrame, draw: int) -> DataFrame:
+    """A few nodes of each bucket, drawn by hash and anew for every ``draw``."""
+    return rows.groupBy("bucket").agg(*(
+        F.min_by(F.struct("node", "component"), F.xxhash64("node", "bucket", F.lit(draw * CENTRES + k))).alias(f"c{k}")
+        for k in range(CENTRES))).select("bucket", F.inline(F.array(*(f"c{k}" for k in range(CENTRES)))).alias("b", "component_b"))
+
+
 def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> DataFrame:
     """Confirmed links (a, b) that connect all similar nodes.
 
@@ -121,36 +133,53 @@ def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> D
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda band: _band_key(band, F.col("registers")))).alias("band", "bucket"))
     members = _shared(rows).checkpoint()
     sets = sets_of(members.select("node").distinct()).checkpoint()
-    side = lambda name: sketches.select(F.col("node").alias(name), F.col("registers").alias(f"r_{name}"),
-                                        F.col("n_shingles").alias(f"n_{name}"))
-    full = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"s_{name}"))
+
+    def beside(pairs: DataFrame, table: DataFrame) -> DataFrame:
+        """``pairs`` with the table's columns for a and for b. Only rows of nodes in
+        pairs move, so rounds with few pairs stay cheap."""
+        pairs = pairs.checkpoint()
+        pairs = pairs.coalesce(pairs.count() // TASK_PAIRS + 1)
+        nodes = to_all(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint())
+        table = table.join(nodes, "node", "left_semi")
+        for name in ("a", "b"):
+            pairs = pairs.join(table.select(*(F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns)), name)
+        return pairs
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        hopeful = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(
-            _promising(threshold)("r_a", "r_b", "n_a", "n_b")).select("a", "b")
-        return hopeful.join(full("a"), "a").join(full("b"), "b").where(
-            _similar(threshold)("s_a", "s_b")).select("a", "b").checkpoint()
+        hopeful = beside(pairs.distinct(), sketches.select("node", "registers", "n_shingles")).where(
+            _promising(threshold)("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")).select("a", "b")
+        return beside(hopeful, sets).where(_similar(threshold)("shingles_a", "shingles_b")).select("a", "b").checkpoint()
 
-    links = confirmed(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")))
+    stars = lambda rows: confirmed(rows.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")))
+    links, draw = stars(members), 0
     while True:
-        component = connected_components(links)
-        placed = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        placed = placed.join(apart.where("low < high").select("bucket"), "bucket").checkpoint()
-        few = placed.where((F.col("size") <= SMALL_BUCKET) | (F.col("band") == bands - 1))
-        other = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
-        pairs = few.withColumnRenamed("node", "a").join(other, "bucket").where("component < component_b").select("a", "b")
-        links = links.unionByName(confirmed(pairs))
-        many = placed.where((F.col("size") > SMALL_BUCKET) & (F.col("band") < bands - 1)).select("bucket", "node", "band")
-        if many.isEmpty():
-            return links
+        links = connected_components(links).where("node <> component").select(
+            F.col("component").alias("a"), F.col("node").alias("b"))
+        placed = members.join(links.withColumnRenamed("b", "node"), "node", "left").select(
+            "bucket", "band", "node", F.coalesce("a", "node").alias("component"))
+        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("part"))
+        apart = parts.groupBy("bucket").agg(F.sum("part").alias("size"), F.max("part").alias("largest")).where("largest < size")
+        placed = placed.join(apart, "bucket").checkpoint()
+        small = F.col("size") <= SMALL_BUCKET
+        loose = ~small & (2 * F.col("largest") < F.col("size")) & (F.col("band") < bands - 1)
+        few, group, many = placed.where(small), placed.where(~small & ~loose), placed.where(loose)
+        others = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b")).unionByName(
+            _centres(group, draw))
+        pairs = placed.where(~loose).join(others, "bucket").where("component <> component_b").select(
+            F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+        found = confirmed(pairs)
         finer = many.join(sketches.select("node", "registers"), "node").select(
             "node", "registers", F.col("bucket").alias("outer"),
             F.explode(F.sequence(F.col("band") + 1, F.lit(bands - 1))).alias("band"))
-        members = _shared(finer.select("node", "band", F.xxhash64(
+        finer = _shared(finer.select("node", "band", F.xxhash64(
             "outer", _band_key(F.col("band"), F.col("registers"))).alias("bucket"))).checkpoint()
-        links = links.unionByName(confirmed(
-            members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")))).checkpoint()
+        links = links.unionByName(found)
+        if finer.isEmpty():
+            if group.isEmpty() or found.isEmpty():
+                return links
+        else:
+            links = links.unionByName(stars(finer))
+        members, draw = finer.select("bucket", "band", "node").unionByName(group.select("bucket", "band", "node")), draw + 1
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
