@@ -59,9 +59,10 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(reach[edits] >> (len(b) - len(a) + edits) & 1)
 
 
-def _segment_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """``key`` (length, segment number and content), ``line`` and whether it ``probes``."""
-    schema = pa.schema([("key", pa.int64()), ("line", pa.int64()), ("probes", pa.bool_())])
+def _segment_keys(lines: DataFrame, edits: int, name: str, probes: bool) -> DataFrame:
+    """``key`` (length, number and content of a segment) and the line's hash as ``name``:
+    of its own segments, or of the places where those of a partner up to ``edits``
+    shorter may stand in it."""
 
     def keys(batches):
         powers = Powers()
@@ -69,31 +70,24 @@ def _segment_keys(lines: DataFrame, edits: int) -> DataFrame:
             texts = batch.column(1).to_pylist()
             data = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
             length = np.array([len(t) for t in texts], np.int64)
-            begin = np.cumsum(length) - length
-            line = np.asarray(batch.column(0))
+            begin, line = np.cumsum(length) - length, np.asarray(batch.column(0))
             found = []
-
-            def add(starts, sizes, of_length, part, rows, probes):
-                hashed = powers.hashes(data, starts, starts + sizes)
-                key = mixed(hashed ^ mixed((of_length * (edits + 1) + part).astype(np.uint64)))
-                found.append((key.view(np.int64), line[rows], np.full(len(key), probes)))
-
-            every = np.arange(len(texts))
-            own, sizes = segments(length, edits)
-            for part in range(edits + 1):
-                add(begin + own[:, part], sizes[:, part], length, part, every, False)
-                for shorter in range(edits + 1):
-                    other = length - shorter
-                    starts, widths = segments(other, edits)
-                    low = np.maximum(-part, shorter - (edits - part))
-                    high = np.minimum(part, shorter + (edits - part))
+            for shorter in range(edits + 1 if probes else 1):
+                other = length - shorter
+                starts, sizes = segments(other, edits)
+                for part in range(edits + 1):
+                    low = max(-part, shorter - (edits - part)) if probes else 0
+                    high = min(part, shorter + (edits - part)) if probes else 0
                     for shift in range(low, high + 1):
                         at = starts[:, part] + shift
-                        rows = every[(at >= 0) & (at + widths[:, part] <= length) & (other >= LEAST_LENGTH)]
-                        add(begin[rows] + at[rows], widths[rows, part], other[rows], part, rows, True)
-            yield pa.record_batch([np.concatenate(c) for c in zip(*found)], schema=schema)
+                        fits = (at >= 0) & (at + sizes[:, part] <= length) & (other >= LEAST_LENGTH)
+                        first = (begin + at)[fits]
+                        hashed = powers.hashes(data, first, first + sizes[fits, part])
+                        place = mixed((other[fits] * (edits + 1) + part).astype(np.uint64))
+                        found.append((mixed(hashed ^ place).view(np.int64), line[fits]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", name])
 
-    return lines.select("line", "text").mapInArrow(keys, "key long, line long, probes boolean")
+    return lines.select("line", "text").mapInArrow(keys, f"key long, {name} long")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS) -> DataFrame:
@@ -106,14 +100,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     """
     lines = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("content"),
                         F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("number", "text"))
-    lines = lines.withColumn("line", F.when(F.trim(F.translate("text", "\t\r", "  ")) != "", F.xxhash64("text")))
+    lines = lines.withColumn("line", F.when(F.col("text").rlike(r"\S"), F.xxhash64("text")))
     distinct = lines.where(F.col("line").isNotNull() & (F.length("text") >= LEAST_LENGTH)).select("line", "text").distinct()
-    keys = _segment_keys(distinct, edits).checkpoint()
-    kept = keys.where("not probes").select("key", F.col("line").alias("a"))
-    pairs = keys.where("probes").select("key", F.col("line").alias("b")).join(kept, "key").where("a <> b").select(
+    kept, probes = (_segment_keys(distinct, edits, *side) for side in (("a", False), ("b", True)))
+    pairs = probes.join(kept, "key").where("a <> b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = to_all(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().checkpoint())
-    told = distinct.join(wanted, "line").checkpoint()
+    told = lines.select("line", "text").join(wanted, "line").distinct().checkpoint()
     near = F.udf(lambda a, b: within(a, b, edits), "boolean", useArrow=True)
     side = lambda name: told.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}"))
     links = pairs.join(side("a"), "a").join(side("b"), "b").where(near("text_a", "text_b")).select("a", "b")
