@@ -177,7 +177,7 @@ def contact_key_of(contact_wave_year: str | Column) -> Column:
 
 def wave_of(wave_year: str | Column) -> Column:
     """The integer after 'wave ' in a label like 'wave 3 - 2021'; null if none."""
-    digits = F.regexp_extract(_c(wave_year), r"wave (\d+)", 1)
+    digits = F.regexp_extract(_c(wave_year), r"wave (\d+)(?: |$)", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 
@@ -204,9 +204,9 @@ def title_case(col: str | Column) -> Column:
     first character and joined again.
     """
     col = F.col(col) if isinstance(col, str) else col
-    pieces = F.split(F.lower(col), r"(?<=[^\p{L}])(?=\p{L})")
+    pieces = F.split(col, r"(?<=[^\p{L}])(?=\p{L})")
     return F.array_join(F.transform(pieces, lambda p: F.concat(
-        F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))), "")
+        F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))), "")
 
 
 def scrub_newlines(col: str | Column) -> Column:

@@ -98,7 +98,8 @@ def drop_empty_rows(df: DataFrame, how: str = "all", subset: list[str] | None =
 def present(col: str | Column) -> Column:
     """True when the value is neither null nor NaN (a value equal to itself)."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & ~F.isnan(c)
+    number = F.typeof(c).isin("float", "double")  # only these can hold NaN
+    return c.isNotNull() & ~(number & (c.cast("string") == "NaN"))
 
 
 def to_number(col: str | Column, dtype: str = "double") -> Column:

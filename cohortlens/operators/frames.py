@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cohortlens.session import materialize
+
 # The most distinct values a category may have when its values become
 # columns or are spread over every row; the same bound Spark applies to
 # pivot values (spark.sql.pivotMaxValues).
@@ -121,12 +123,14 @@ def positions_within(df: DataFrame, strata: list[str], order: str, name: str,
     task; strata here are few and large (segment x sector). Instead the rows
     are range-partitioned on (strata, order), each partition numbers its own
     rows, and a small table of per-partition counts (strata x partitions)
-    gives each partition's offset. ``order`` must be unique within a stratum.
+    gives each partition's offset. Boundaries of the ranges are sampled anew by
+    every run, so the ranged rows are stored once and both sides read them.
+    ``order`` must be unique within a stratum.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in strata], F.col(order))
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(n, *[F.col(c) for c in strata], F.col(order))
+                         .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*strata, "_pid").orderBy(order)))
     counts = ranged.groupBy(*strata, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))

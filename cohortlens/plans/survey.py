@@ -403,7 +403,7 @@ def too_soon_list(spark: SparkSession, data_dir: str, question: str = TOO_SOON_Q
                .agg(F.count(F.lit(1)).cast("bigint").alias("target_markets"),
                     F.array_join(F.array_sort(F.collect_list("market")), ", ").alias("markets")))
     return (wide.join(codes, "org_key", "left").join(markets, "org_key", "left")
-            .select("org_key", "contact_key", "respondent_name", "wave_year", *questions,
+            .select("org_key", "contact_key", "respondent_name", "wave_year", *[F.col(f"`{q.replace('`', '``')}`") for q in questions],
                     "change_code", F.coalesce("target_markets", F.lit(0)).alias("target_markets"),
                     "markets"))
 

@@ -3,10 +3,10 @@
 Every snapshot date's panel rows depend only on that date's extracts, and the
 panel is stored partitioned by snapshot_date, so upserting the rows keyed by
 (org_key, snapshot_date) of a date is replacing that date's partition
-(dynamic partition overwrite). After a step's partitions are written, a
-marker naming the last date of the step is written to ``_commits``; a restart
-resumes after the last committed date, and processing a date again rewrites
-its partition with the same rows.
+(dynamic partition overwrite). After a step's partitions are written, its
+dates are added to ``_commits``; a restart processes the dates that are not
+there, in whatever order extracts arrive, and a date asked for by name is
+always processed, so a reloaded extract replaces its rows.
 """
 
 from __future__ import annotations
@@ -18,19 +18,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans.engagement import PANEL_COLUMNS, panel_each_date
 from cohortlens.session import shared_dir
-from cohortlens.sources.storage import child_names, exists
+from cohortlens.sources.storage import exists
 from cohortlens.sources.tables import load
 
-COMMIT_PREFIX = "upto="
 
-
-def committed_through(spark: SparkSession, out_dir: str) -> dt.date | None:
-    """The last snapshot date whose step committed, if any."""
-    names = [n for n in child_names(spark, f"{out_dir}/_commits", with_file="_SUCCESS")
-             if n.startswith(COMMIT_PREFIX)]
-    if not names:
-        return None
-    return max(dt.date.fromisoformat(n[len(COMMIT_PREFIX):]) for n in names)
+def committed_dates(spark: SparkSession, out_dir: str) -> set[dt.date]:
+    """The snapshot dates whose steps committed."""
+    if not exists(spark, f"{out_dir}/_commits"):
+        return set()
+    return {r.date for r in spark.read.schema("date date").json(f"{out_dir}/_commits").collect()}
 
 
 def snapshot_dates(spark: SparkSession, data_dir: str) -> list[dt.date]:
@@ -44,9 +40,8 @@ def refresh_step(spark: SparkSession, data_dir: str, out_dir: str, dates: list[d
     panel = panel_each_date(spark, data_dir, dates)
     (panel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(f"{out_dir}/panel"))
-    marker = f"{out_dir}/_commits/{COMMIT_PREFIX}{max(dates).isoformat()}"
-    (spark.range(1).select(F.array(*[F.lit(d) for d in dates]).alias("dates"))
-     .write.mode("overwrite").json(marker))
+    (spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias("date"))
+     .write.mode("append").json(f"{out_dir}/_commits"))
 
 
 def engagement_panel_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -54,15 +49,15 @@ def engagement_panel_refresh(spark: SparkSession, data_dir: str, out_dir: str |
                              dates_per_step: int = 12) -> DataFrame:
     """Bring the stored panel up to date and return it.
 
-    Pending dates (after the last committed one) are processed in ascending
-    order, ``dates_per_step`` of them per write and commit; the stored rows
+    Dates given by name, or else all that are not committed, are processed in
+    ascending order, ``dates_per_step`` of them per write and commit; the stored rows
     are the same as processing each date on its own, since a date's rows do
     not depend on any other date.
     """
     out = (out_dir or shared_dir(spark, "engagement_panel_refresh")).rstrip("/")
     wanted = sorted(dates) if dates is not None else snapshot_dates(spark, data_dir)
-    done = committed_through(spark, out)
-    pending = [d for d in wanted if done is None or d > done]
+    done = set() if dates is not None else committed_dates(spark, out)
+    pending = [d for d in wanted if d not in done]
     for i in range(0, len(pending), max(1, dates_per_step)):
         refresh_step(spark, data_dir, out, pending[i:i + max(1, dates_per_step)])
     schema = panel_each_date(spark, data_dir, wanted[:1] or [dt.date(1970, 1, 1)]).schema

@@ -69,5 +69,6 @@ def survey_response_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     """Stream the survey_response table of ``data_dir`` into the latest-answer table."""
     out = (out_dir or shared_dir(spark, "survey_response_stream")).rstrip("/")
     base = data_dir.rstrip("/")
-    return run_response_stream(spark, f"{base}/survey_response.parquet*", base, out).withColumn(
+    # The stream reads folders or patterns; this pattern fits the one table only.
+    return run_response_stream(spark, f"{base}/survey_response.parque[t]", base, out).withColumn(
         "answers", F.col("answers").cast("bigint"))

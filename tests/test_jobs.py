@@ -69,11 +69,10 @@ def test_refresh_resumes_and_is_idempotent(spark, tiny, scratch_dir):
     dates = refresh.snapshot_dates(spark, tiny)
     out = f"{scratch_dir}/panel"
     refresh.engagement_panel_refresh(spark, tiny, out, dates=dates[:5], dates_per_step=2)
-    assert refresh.committed_through(spark, out) == dates[4]
-    first = refresh.engagement_panel_refresh(spark, tiny, out, dates_per_step=7)
-    again = refresh.engagement_panel_refresh(spark, tiny, out, dates=dates[3:6], dates_per_step=1)
+    assert refresh.committed_dates(spark, out) == set(dates[:5])
     expected = panel_each_date(spark, tiny, dates)
-    assert rows(first) == rows(expected)
+    assert rows(refresh.engagement_panel_refresh(spark, tiny, out, dates_per_step=7)) == rows(expected)
+    again = refresh.engagement_panel_refresh(spark, tiny, out, dates=dates[3:6], dates_per_step=1)
     assert rows(again) == rows(expected)
 
 
