@@ -7,9 +7,11 @@ pairs, and the full shingle sets decide on the rest.
 
 Candidates are compared through the smallest member of each bucket first, so a group
 of copies costs one comparison a member. Members that this leaves apart are all
-compared in small buckets. In large ones they are compared with a few members drawn
-anew in each round, for as long as rounds find links; large buckets without a common
-core are split by further bands. The work so stays in proportion to the members.
+compared in small buckets. In large ones, those outside the largest component are
+compared with a few members drawn anew in each round, some from the whole bucket and
+some from outside that component, for as long as rounds find links; large buckets
+without a common core are split by further bands. The work so stays in proportion to
+the members.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ from cohortlens.llm.shingles import MANTISSA_BITS, Powers, registers, shingle_se
 BAND_BYTES = 8
 #: Members up to which all those left apart in a bucket are compared with each other.
 SMALL_BUCKET = 12
-#: Members of a larger bucket with which, in each round, those left apart are compared.
+#: Members of a larger bucket with which, in each round, those left apart are compared:
+#: as many from all of the bucket as from those left apart.
 CENTRES = 3
 #: Pairs that one task handles.
 TASK_PAIRS = 10_000
@@ -158,15 +161,19 @@ def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> D
         placed = members.join(links.withColumnRenamed("b", "node"), "node", "left").select(
             "bucket", "band", "node", F.coalesce("a", "node").alias("component"))
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("part"))
-        apart = parts.groupBy("bucket").agg(F.sum("part").alias("size"), F.max("part").alias("largest")).where("largest < size")
+        apart = parts.groupBy("bucket").agg(
+            F.sum("part").alias("size"), F.max(F.struct("part", "component")).alias("main")).where("main.part < size")
         placed = placed.join(apart, "bucket").checkpoint()
         small = F.col("size") <= SMALL_BUCKET
-        loose = ~small & (2 * F.col("largest") < F.col("size")) & (F.col("band") < bands - 1)
+        loose = ~small & (2 * F.col("main.part") < F.col("size")) & (F.col("band") < bands - 1)
         few, group, many = placed.where(small), placed.where(~small & ~loose), placed.where(loose)
-        others = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b")).unionByName(
-            _centres(group, draw))
-        pairs = placed.where(~loose).join(others, "bucket").where("component <> component_b").select(
-            F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+        rest = group.where("component <> main.component")
+        others = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
+        pairs = few.join(others, "bucket").where("node < b and component <> component_b").select(
+            F.col("node").alias("a"), "b")
+        centres = _centres(group, 2 * draw).unionByName(_centres(rest, 2 * draw + 1))
+        pairs = pairs.unionByName(rest.join(centres, "bucket").where("component <> component_b").select(
+            F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
         found = confirmed(pairs)
         finer = many.join(sketches.select("node", "registers"), "node").select(
             "node", "registers", F.col("bucket").alias("outer"),
