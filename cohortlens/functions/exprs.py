@@ -63,9 +63,14 @@ def upper_key(col: str | Column) -> Column:
     return F.upper(col)
 
 
+def trimmed(col: str | Column) -> Column:
+    """Text without white space (spaces, tabs, line breaks) at its ends."""
+    return F.btrim(col, F.lit(" \t\n\v\f\r"))
+
+
 def norm_text(col: str | Column) -> Column:
     """Trimmed, lower-cased text for case-insensitive comparison."""
-    return F.lower(F.trim(col))
+    return F.lower(trimmed(col))
 
 
 def is_live_status(col: str | Column) -> Column:

@@ -21,15 +21,15 @@ MAX_CATEGORY_VALUES = 10_000
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """One row per key: the row greatest by ``order``, then by its own values.
 
-    Done as an aggregate with ``max_by`` so it combines map-side before the
-    shuffle and a hot key is reduced in pieces, not sorted in one task.
+    Done as an aggregate so it combines map-side before the shuffle and a hot
+    key is reduced in pieces, not sorted in one task. The greatest struct of
+    order and row is the answer itself, so each row is held once.
     """
     rest = [c for c in df.columns if c not in keys]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    row = F.struct(*[F.col(c) for c in rest])
-    rank = F.struct(*order_cols, row)
-    picked = df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    row = F.struct(*[F.col(c) for c in rest]).alias("_row")
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*order_cols, row)).alias("_top"))
+    return picked.select(*keys, *[F.col(f"_top._row.{c}").alias(c) for c in rest])
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:

@@ -26,12 +26,12 @@ def survey_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts to survey next, with their organisation's wave and engagement counts."""
     s = latest_snapshot(spark, data_dir)
     orgs = (org_rows(spark, data_dir, [s])
-            .select("org_key", F.trim("org_name").alias("org_name"), "sector", "segment"))
+            .select("org_key", X.trimmed("org_name").alias("org_name"), "sector", "segment"))
     waves = stratified_wave_split(spark, data_dir).select("org_key", "survey_wave")
     markets = (load_keyed(spark, data_dir, "customer_market")
                .where((F.col("snapshot_date") == X.d(s)) & (F.col("target_flag") == "Target Market"))
                .groupBy("org_key")
-               .agg(F.count_distinct(F.trim("market")).cast("bigint").alias("target_markets")))
+               .agg(F.count_distinct(X.trimmed("market")).cast("bigint").alias("target_markets")))
     actions = (load_keyed(spark, data_dir, "action").where(F.col("snapshot_date") == X.d(s))
                .where(X.is_live_status("status")).groupBy("org_key")
                .agg(F.count_distinct("action_id").cast("bigint").alias("live_actions")))

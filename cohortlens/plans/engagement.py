@@ -624,21 +624,24 @@ def top_services_usage(spark: SparkSession, data_dir: str, prev: dt.date = X.PRE
                     (F.col("_orgs") - F.col("_users")).cast("bigint").alias("unused")))
 
 
+#: Service types that one slot of ``service_long`` holds on average.
+TYPES_PER_SLOT = 1000
+
+
 def service_long(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
                  post: dt.date = X.POST) -> DataFrame:
     """Actions per (org, snapshot, service type) for every feature row and every
     service type seen, zeros included."""
-    from cohortlens.operators.frames import category_values
     from cohortlens.session import materialize
     svc = materialize(service_action_wide(spark, data_dir, sorted({prev, post})))
-    types = category_values(svc, "service_type")
+    # Types are dealt over slots and every feature row visits each slot, so the
+    # list of types stays a table however long it grows.
+    types = materialize(svc.where(F.col("service_type").isNotNull()).select("service_type").distinct())
+    slots = types.count() // TYPES_PER_SLOT + 1
+    types = types.withColumn("_slot", F.pmod(F.hash("service_type"), F.lit(slots)))
     rows = snapshot_feature_table(spark, data_dir, prev, post).select(
         "org_key", "snapshot_date", "cohort", "sector")
-    if not types:
-        return rows.select("org_key", "snapshot_date", "cohort", "sector",
-                           F.lit(None).cast("string").alias("service_type"),
-                           F.lit(0).cast("bigint").alias("svc_action_count")).where(F.lit(False))
-    spread = rows.withColumn("service_type", F.explode(F.array(*[F.lit(t) for t in types])))
+    spread = rows.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))).join(types, "_slot")
     counts = svc.select("org_key", "snapshot_date", "service_type", "actions")
     return (spread.join(counts, ["org_key", "snapshot_date", "service_type"], "left")
             .select("org_key", "snapshot_date", "cohort", "sector", "service_type",

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions import exprs as X
 from cohortlens.sources.tables import load_keyed
 
 
 def _target_rows(spark, data_dir) -> DataFrame:
     return (load_keyed(spark, data_dir, "customer_market")
-            .withColumn("market", F.trim("market"))
+            .withColumn("market", X.trimmed("market"))
             .where(F.col("tm_start").isNotNull()))
 
 
@@ -37,7 +38,7 @@ def target_market_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (organisation, market, snapshot) merging repeated listings."""
-    rows = load_keyed(spark, data_dir, "customer_market").withColumn("market", F.trim("market"))
+    rows = load_keyed(spark, data_dir, "customer_market").withColumn("market", X.trimmed("market"))
     return (rows.groupBy("org_key", "market", "snapshot_date")
             .agg(F.when(F.max((F.col("target_flag") == "Target Market").cast("int")) == 1,
                         F.lit("Target Market")).otherwise(F.max("target_flag")).alias("target_flag"),

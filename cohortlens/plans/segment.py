@@ -46,7 +46,7 @@ def new_entrants_from(spark: SparkSession, data_dir: str, since: dt.date = X.FOC
     """Organisations that entered Focus after ``since`` coming from ``source``."""
     return (_latest_focus(spark, data_dir)
             .where((F.col("prev_segment") == source) & (F.col("entry_date") > X.d(since)))
-            .select("org_key", F.trim("org_name").alias("org_name"), "entry_date", "sector"))
+            .select("org_key", X.trimmed("org_name").alias("org_name"), "entry_date", "sector"))
 
 
 def outcome_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,9 +82,9 @@ def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_invites(df: DataFrame) -> DataFrame:
     """Invitation columns normalised: keys upper-cased, names trimmed, email lower-cased."""
     return df.select(
-        "contact_key", "fiscal_year", "wave", "invite_id", F.trim("contact_name").alias("contact_name"),
-        "contact_type", F.lower(F.trim("email")).alias("email"), F.upper("org_key").alias("org_key"),
-        F.trim("org_name").alias("org_name"), "market", "focus_group", "is_duplicate")
+        "contact_key", "fiscal_year", "wave", "invite_id", X.trimmed("contact_name").alias("contact_name"),
+        "contact_type", F.lower(X.trimmed("email")).alias("email"), F.upper("org_key").alias("org_key"),
+        X.trimmed("org_name").alias("org_name"), "market", "focus_group", "is_duplicate")
 
 
 INVITE_COLUMNS = ["contact_key", "fiscal_year", "wave", "invite_id", "contact_name",
@@ -357,7 +357,7 @@ def contact_name_title(spark: SparkSession, data_dir: str) -> DataFrame:
     per = invites(spark, data_dir).groupBy("contact_key").agg(
         F.min_by("contact_name", "invite_id").alias("contact_name"))
     return per.select("contact_key", "contact_name",
-                      X.title_case(F.trim("contact_name")).alias("title_name"))
+                      X.title_case(X.trimmed("contact_name")).alias("title_name"))
 
 
 def first_present_per_org(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +398,7 @@ def too_soon_list(spark: SparkSession, data_dir: str, question: str = TOO_SOON_Q
     s = latest_snapshot(spark, data_dir, "customer_market")
     markets = (load_keyed(spark, data_dir, "customer_market")
                .where((F.col("snapshot_date") == X.d(s)) & (F.col("target_flag") == "Target Market"))
-               .select("org_key", F.trim("market").alias("market")).distinct()
+               .select("org_key", X.trimmed("market").alias("market")).distinct()
                .groupBy("org_key")
                .agg(F.count(F.lit(1)).cast("bigint").alias("target_markets"),
                     F.array_join(F.array_sort(F.collect_list("market")), ", ").alias("markets")))

@@ -68,7 +68,7 @@ def org_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Clean organisation table, one row per (org_key, snapshot_date)."""
     out = _out(spark, out_dir, "org_snapshot_load")
     clean = [F.upper("org_key").alias("org_key"), "snapshot_date",
-             F.trim("org_name").alias("org_name"), "sector", "segment", "prev_segment",
+             X.trimmed("org_name").alias("org_name"), "sector", "segment", "prev_segment",
              "entry_date", "age_months", "manager", "traffic_light",
              X.scrub_newlines("covid_update").alias("covid_update"), "loaded_at"]
     return _load_snapshot(spark, data_dir, "organisation", out, clean,
@@ -81,7 +81,7 @@ def action_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None
     case-folded status so spellings agree."""
     out = _out(spark, out_dir, "action_snapshot_load")
     clean = ["action_id", "snapshot_date", F.upper("org_key").alias("org_key"), "plan_key",
-             F.trim("market").alias("market"), "action_type", "service_type", "status",
+             X.trimmed("market").alias("market"), "action_type", "service_type", "status",
              X.norm_text("status").alias("status_norm"), "start_date", "end_date", "loaded_at"]
     return _load_snapshot(spark, data_dir, "action", out, clean, ["action_id", "snapshot_date"],
                           ["action_id", "org_key", "snapshot_date"], snapshots)
@@ -93,7 +93,7 @@ def outcome_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = _out(spark, out_dir, "outcome_snapshot_load")
     clean = ["outcome_id", "snapshot_date", F.upper("org_key").alias("org_key"), "stage",
              "status", "amount", "outcome_count", "approval_date", "created_date",
-             F.trim("market").alias("market"), "loaded_at"]
+             X.trimmed("market").alias("market"), "loaded_at"]
     return _load_snapshot(spark, data_dir, "outcome", out, clean, ["outcome_id", "snapshot_date"],
                           ["outcome_id", "org_key", "snapshot_date"], snapshots)
 

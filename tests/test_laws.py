@@ -127,3 +127,10 @@ def test_pca_matches_numpy(spark, sf001):
         v = vecs[:, idx]
         v = -v if v[np.argmax(np.abs(v))] < 0 else v
         assert np.allclose(got[f"pc{n}"].to_numpy(), x @ v, atol=1e-9)
+
+
+def test_service_long_is_the_same_over_many_slots(spark, sf001, monkeypatch):
+    found = lambda: sorted(map(tuple, engagement.service_long(spark, sf001).collect()), key=repr)
+    one = found()
+    monkeypatch.setattr(engagement, "TYPES_PER_SLOT", 2)
+    assert one and found() == one

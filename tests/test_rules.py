@@ -126,3 +126,9 @@ def test_blank_text_is_null(spark):
     df = spark.createDataFrame([("",), ("  ",), ("\t\n",), (None,), (" a ",), ("a\n",)], "s string")
     got = [r.v for r in df.select(blank_to_null("s").alias("v")).collect()]
     assert got == [None, None, None, None, " a ", "a\n"]
+
+
+def test_trimmed_removes_all_white_space_at_the_ends(spark):
+    df = spark.createDataFrame([("\t Ann\tLee \r\n",), ("\n",), ("",), (None,)], "v string")
+    assert [r[0] for r in df.select(X.trimmed("v")).collect()] == ["Ann\tLee", "", "", None]
+    assert [r[0] for r in df.select(X.norm_text("v")).collect()] == ["ann\tlee", "", "", None]
