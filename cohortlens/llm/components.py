@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-#: Edges that one task handles.
+#: Rows that one task handles.
 TASK_ROWS = 100_000
 
 
+def held(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The rows, written once, in no more partitions than their number asks for. What
+    fits one task so needs no shuffle in the steps that follow."""
+    rows = rows.checkpoint()
+    return rows.coalesce(rows.count() // task_rows + 1)
+
+
 def _least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least"))
 
@@ -27,17 +33,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the longest path. No node's neighbours meet in one task: minima are
     combined before the shuffle and joins of a hot node can be split.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = held(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))).distinct()
     edges = edges.checkpoint()
     before = None
     while (now := _state(edges)) != before:
         before = now
-        edges = edges.coalesce(now[0] // TASK_ROWS + 1)  # few edges need few files
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tasks = now[0] // TASK_ROWS + 1
+        edges = edges.coalesce(tasks)
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         least = _least_neighbour(both).select("a", F.least("a", "least").alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = large.coalesce(tasks).distinct()
         least = _least_neighbour(large)
         small = large.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = small.unionByName(least.withColumnRenamed("least", "b")).distinct().coalesce(now[0] // TASK_ROWS + 1).checkpoint()
+        edges = small.unionByName(least.withColumnRenamed("least", "b")).coalesce(tasks).distinct().checkpoint()
+    edges = edges.coalesce(before[0] // TASK_ROWS + 1)
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return roots.unionByName(edges.select(F.col("a").alias("node"), F.col("b").alias("component")))

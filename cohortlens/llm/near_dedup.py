@@ -8,10 +8,10 @@ pairs, and the full shingle sets decide on the rest.
 Candidates are compared through the smallest member of each bucket first, so a group
 of copies costs one comparison a member. Members that this leaves apart are all
 compared in small buckets. In large ones, those outside the largest component are
-compared with a few members drawn anew in each round, some from the whole bucket and
-some from outside that component, for as long as rounds find links; large buckets
-without a common core are split by further bands. The work so stays in proportion to
-the members.
+compared with members drawn anew in each round, for as long as rounds find links: the
+fewer are left, the more members each of them meets, and the last few meet all. Large
+buckets without a common core are split by further bands. The work so stays in
+proportion to the members.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.components import connected_components
+from cohortlens.llm.components import connected_components, held
 from cohortlens.llm.grams import to_all
 from cohortlens.llm.rows import key_type, read, texts
 from cohortlens.llm.shingles import MANTISSA_BITS, Powers, registers, shingle_set
@@ -33,9 +33,9 @@ from cohortlens.llm.shingles import MANTISSA_BITS, Powers, registers, shingle_se
 BAND_BYTES = 8
 #: Members up to which all those left apart in a bucket are compared with each other.
 SMALL_BUCKET = 12
-#: Members of a larger bucket with which, in each round, those left apart are compared:
-#: as many from all of the bucket as from those left apart.
-CENTRES = 3
+#: Comparisons that a round makes for each member of a larger bucket. Once no more than
+#: this number are left apart, they meet every member.
+SHARE = 4
 #: Pairs that one task handles.
 TASK_PAIRS = 10_000
 #: Standard deviations by which an estimate may fall short before a pair is dropped.
@@ -119,11 +119,11 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.join(buckets, "bucket")
 
 
-def _centres(rows: DataFrame, draw: int) -> DataFrame:
-    """A few nodes of each bucket, drawn by hash and anew for every ``draw``."""
-    return rows.groupBy("bucket").agg(*(
-        F.min_by(F.struct("node", "component"), F.xxhash64("node", "bucket", F.lit(draw * CENTRES + k))).alias(f"c{k}")
-        for k in range(CENTRES))).select("bucket", F.inline(F.array(*(f"c{k}" for k in range(CENTRES)))).alias("b", "component_b"))
+def _drawn(draw: int):
+    """Whether a node is among those of its bucket that a round compares with the nodes
+    left apart: ``SHARE`` comparisons for each node of the bucket, however many are left."""
+    chance = F.pmod(F.xxhash64("node", "bucket", F.lit(draw)), F.lit(1 << 20)) / (1 << 20)
+    return chance * F.col("apart") < SHARE
 
 
 def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> DataFrame:
@@ -134,14 +134,13 @@ def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> D
     """
     rows = sketches.select("node", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda band: _band_key(band, F.col("registers")))).alias("band", "bucket"))
-    members = _shared(rows).checkpoint()
+    members = held(_shared(rows))
     sets = sets_of(members.select("node").distinct()).checkpoint()
 
     def beside(pairs: DataFrame, table: DataFrame) -> DataFrame:
         """``pairs`` with the table's columns for a and for b. Only rows of nodes in
         pairs move, so rounds with few pairs stay cheap."""
-        pairs = pairs.checkpoint()
-        pairs = pairs.coalesce(pairs.count() // TASK_PAIRS + 1)
+        pairs = held(pairs, TASK_PAIRS)
         nodes = to_all(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint())
         table = table.join(nodes, "node", "left_semi")
         for name in ("a", "b"):
@@ -149,44 +148,45 @@ def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> D
         return pairs
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        hopeful = beside(pairs.distinct(), sketches.select("node", "registers", "n_shingles")).where(
+        hopeful = beside(held(pairs).distinct(), sketches.select("node", "registers", "n_shingles")).where(
             _promising(threshold)("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")).select("a", "b")
-        return beside(hopeful, sets).where(_similar(threshold)("shingles_a", "shingles_b")).select("a", "b").checkpoint()
+        return beside(hopeful, sets).where(_similar(threshold)("shingles_a", "shingles_b")).select("a", "b").transform(held)
 
     stars = lambda rows: confirmed(rows.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")))
     links, draw = stars(members), 0
     while True:
-        links = connected_components(links).where("node <> component").select(
-            F.col("component").alias("a"), F.col("node").alias("b"))
+        links = held(connected_components(links).where("node <> component").select(
+            F.col("component").alias("a"), F.col("node").alias("b")))
         placed = members.join(links.withColumnRenamed("b", "node"), "node", "left").select(
             "bucket", "band", "node", F.coalesce("a", "node").alias("component"))
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("part"))
         apart = parts.groupBy("bucket").agg(
             F.sum("part").alias("size"), F.max(F.struct("part", "component")).alias("main")).where("main.part < size")
-        placed = placed.join(apart, "bucket").checkpoint()
+        placed = held(placed.join(apart.withColumn("apart", F.col("size") - F.col("main.part")), "bucket"))
         small = F.col("size") <= SMALL_BUCKET
         loose = ~small & (2 * F.col("main.part") < F.col("size")) & (F.col("band") < bands - 1)
         few, group, many = placed.where(small), placed.where(~small & ~loose), placed.where(loose)
-        rest = group.where("component <> main.component")
         others = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
         pairs = few.join(others, "bucket").where("node < b and component <> component_b").select(
             F.col("node").alias("a"), "b")
-        centres = _centres(group, 2 * draw).unionByName(_centres(rest, 2 * draw + 1))
+        centres = group.where(_drawn(draw)).select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
+        rest = group.where("component <> main.component")
         pairs = pairs.unionByName(rest.join(centres, "bucket").where("component <> component_b").select(
             F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
         found = confirmed(pairs)
-        finer = many.join(sketches.select("node", "registers"), "node").select(
-            "node", "registers", F.col("bucket").alias("outer"),
-            F.explode(F.sequence(F.col("band") + 1, F.lit(bands - 1))).alias("band"))
-        finer = _shared(finer.select("node", "band", F.xxhash64(
-            "outer", _band_key(F.col("band"), F.col("registers"))).alias("bucket"))).checkpoint()
         links = links.unionByName(found)
-        if finer.isEmpty():
-            if group.isEmpty() or found.isEmpty():
-                return links
-        else:
+        members = group.where(F.col("apart") > SHARE).select("bucket", "band", "node")
+        if not many.isEmpty():
+            finer = many.join(sketches.select("node", "registers"), "node").select(
+                "node", "registers", F.col("bucket").alias("outer"),
+                F.explode(F.sequence(F.col("band") + 1, F.lit(bands - 1))).alias("band"))
+            finer = held(_shared(finer.select("node", "band", F.xxhash64(
+                "outer", _band_key(F.col("band"), F.col("registers"))).alias("bucket"))))
             links = links.unionByName(stars(finer))
-        members, draw = finer.select("bucket", "band", "node").unionByName(group.select("bucket", "band", "node")), draw + 1
+            members = members.unionByName(finer.select("bucket", "band", "node"))
+        elif found.isEmpty() or members.isEmpty():
+            return links
+        members, draw = held(members), draw + 1
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
