@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows that one task handles.
-TASK_ROWS = 100_000
+#: Rows of a few numbers that one task handles, some tens of megabytes.
+TASK_ROWS = 1_000_000
 
 
 def held(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -42,11 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.coalesce(tasks)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         least = _least_neighbour(both).select("a", F.least("a", "least").alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.coalesce(tasks).distinct()
-        least = _least_neighbour(large)
-        small = large.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = small.unionByName(least.withColumnRenamed("least", "b")).coalesce(tasks).distinct().checkpoint()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        # Each node and its smaller neighbours, all on the smallest of these.
+        edges = large.join(_least_neighbour(large), "a").select(F.inline(F.array(
+            F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))).where(
+            "a <> b").distinct().checkpoint()
     edges = edges.coalesce(before[0] // TASK_ROWS + 1)
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return roots.unionByName(edges.select(F.col("a").alias("node"), F.col("b").alias("component")))

@@ -9,7 +9,8 @@ Candidates are compared through the smallest member of each bucket first, so a g
 of copies costs one comparison a member. Members that this leaves apart are all
 compared in small buckets. In large ones, those outside the largest component are
 compared with members drawn anew in each round, for as long as rounds find links: the
-fewer are left, the more members each of them meets, and the last few meet all. Large
+fewer are left, the more members each of them meets, and the last few meet all. A text
+does this in one of its buckets a round, another one each time. Large
 buckets without a common core are split by further bands. The work so stays in
 proportion to the members.
 """
@@ -33,11 +34,13 @@ from cohortlens.llm.shingles import MANTISSA_BITS, Powers, registers, shingle_se
 BAND_BYTES = 8
 #: Members up to which all those left apart in a bucket are compared with each other.
 SMALL_BUCKET = 12
-#: Comparisons that a round makes for each member of a larger bucket. Once no more than
+#: Comparisons that a round makes for each member of a larger bucket. Where no more than
 #: this number are left apart, they meet every member.
 SHARE = 4
-#: Pairs that one task handles.
-TASK_PAIRS = 10_000
+#: Shingle sets, or pairs of them, that one task handles.
+TASK_SETS = 10_000
+#: Rows with registers that one task handles.
+TASK_SKETCHES = 100_000
 #: Standard deviations by which an estimate may fall short before a pair is dropped.
 SLACK = 3
 
@@ -68,7 +71,7 @@ def _sets(docs: DataFrame, key: str, text: str, words: int, wanted: DataFrame) -
             found = [shingle_set(value, words, powers).tobytes() for value in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["node", "shingles"])
 
-    rows, wanted = texts(docs, key, text), to_all(wanted.checkpoint())
+    rows = texts(docs, key, text)
     return rows.join(wanted, rows["doc_id"] == wanted["node"], "left_semi").mapInArrow(
         sets, f"node {key_type(docs, key)}, shingles binary")
 
@@ -135,22 +138,27 @@ def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> D
     rows = sketches.select("node", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda band: _band_key(band, F.col("registers")))).alias("band", "bucket"))
     members = held(_shared(rows))
-    sets = sets_of(members.select("node").distinct()).checkpoint()
+    nodes = to_all(held(members.select("node").distinct()))
+    sets = held(sets_of(nodes), TASK_SETS)
+    sketches = held(sketches.select("node", "registers", "n_shingles").join(nodes, "node", "left_semi"), TASK_SKETCHES)
 
-    def beside(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    def beside(pairs: DataFrame, table: DataFrame, task_rows: int) -> DataFrame:
         """``pairs`` with the table's columns for a and for b. Only rows of nodes in
-        pairs move, so rounds with few pairs stay cheap."""
-        pairs = held(pairs, TASK_PAIRS)
-        nodes = to_all(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint())
+        pairs move, and none are shuffled where the pairs fit one task."""
+        pairs = held(pairs, task_rows)
+        nodes = to_all(held(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
         table = table.join(nodes, "node", "left_semi")
+        if pairs.count() < task_rows:
+            table = held(table, 2 * task_rows)
         for name in ("a", "b"):
-            pairs = pairs.join(table.select(*(F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns)), name)
+            side = table.select(*(F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in table.columns))
+            pairs = pairs.join(side, name)
         return pairs
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        hopeful = beside(held(pairs).distinct(), sketches.select("node", "registers", "n_shingles")).where(
+        hopeful = beside(held(pairs).distinct(), sketches, TASK_SKETCHES).where(
             _promising(threshold)("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")).select("a", "b")
-        return beside(hopeful, sets).where(_similar(threshold)("shingles_a", "shingles_b")).select("a", "b").transform(held)
+        return held(beside(hopeful, sets, TASK_SETS).where(_similar(threshold)("shingles_a", "shingles_b")).select("a", "b"))
 
     stars = lambda rows: confirmed(rows.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")))
     links, draw = stars(members), 0
@@ -170,12 +178,13 @@ def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> D
         pairs = few.join(others, "bucket").where("node < b and component <> component_b").select(
             F.col("node").alias("a"), "b")
         centres = group.where(_drawn(draw)).select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
-        rest = group.where("component <> main.component")
+        rest = group.where("component <> main.component").groupBy("node").agg(F.max_by(
+            F.struct("bucket", "component"), F.xxhash64("bucket", F.lit(draw))).alias("at")).select("node", "at.*")
         pairs = pairs.unionByName(rest.join(centres, "bucket").where("component <> component_b").select(
             F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
         found = confirmed(pairs)
         links = links.unionByName(found)
-        members = group.where(F.col("apart") > SHARE).select("bucket", "band", "node")
+        members = group.select("bucket", "band", "node")
         if not many.isEmpty():
             finer = many.join(sketches.select("node", "registers"), "node").select(
                 "node", "registers", F.col("bucket").alias("outer"),
