@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import exprs as X
+from cohortlens.plans.engagement import latest_snapshot
 from cohortlens.sources.tables import load_keyed
 
 
@@ -46,3 +47,37 @@ def customer_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("tm_start").alias("tm_start"),
                  F.max("tm_end").alias("tm_end"),
                  F.count(F.lit(1)).cast("bigint").alias("rows")))
+
+
+def toggled_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, the organisations that switched it off and on again as a target
+    market, and how many of these target it at the latest snapshot."""
+    latest = latest_snapshot(spark, data_dir, "customer_market")
+    open_now = (F.col("snapshot_date") == X.d(latest)) & F.col("tm_end").isNull()
+    pairs = _target_rows(spark, data_dir).groupBy("org_key", "market").agg(
+        ((F.count_distinct("tm_start") > 1) & (F.count_distinct("tm_end") > 0)).alias("toggled"),
+        F.max(open_now).alias("open_now"))
+    return (pairs.groupBy("market")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.count_if("toggled").alias("toggled_pairs"),
+                 F.count_if(F.col("toggled") & F.col("open_now")).alias("active_now"))
+            .withColumn("toggled_share", F.col("toggled_pairs") / F.col("pairs")))
+
+
+def target_market_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the target-market spans begun in a month that are still on after each
+    further month, per market.
+
+    Spans are first counted by start and end month, so only these counts are repeated
+    for every month.
+    """
+    latest = F.trunc(X.d(latest_snapshot(spark, data_dir, "customer_market")), "month")
+    counts = (target_market_spans(spark, data_dir).where(F.col("start_month") <= latest)
+              .groupBy("market", "start_month", "end_month").agg(F.count(F.lit(1)).alias("spans")))
+    months = F.months_between(latest, "start_month").cast("int")
+    still_on = F.col("end_month").isNull() | (
+        F.col("end_month") > F.add_months("start_month", F.col("months_since")))
+    return (counts.withColumn("months_since", F.explode(F.sequence(F.lit(0), months)))
+            .groupBy("market", "start_month", "months_since")
+            .agg(F.sum("spans").alias("started"),
+                 F.sum(F.when(still_on, F.col("spans")).otherwise(0)).alias("active"))
+            .withColumn("retention", F.col("active") / F.col("started")))

@@ -49,21 +49,66 @@ def new_entrants_from(spark: SparkSession, data_dir: str, since: dt.date = X.FOC
             .select("org_key", X.trimmed("org_name").alias("org_name"), "entry_date", "sector"))
 
 
+def _focus_outcomes(spark, data_dir, snapshot) -> DataFrame:
+    """Completed deals and investment outcomes of focus organisations with their
+    fiscal year (1 July to 30 June) of approval."""
+    focus = org_rows(spark, data_dir, [snapshot]).where(F.col("segment") == "Focus").select("org_key")
+    return (load_distinct(spark, data_dir, "outcome", [snapshot])
+            .where((F.col("status") == "Complete") & F.col("stage").isin("Deal", "IGO")
+                   & F.col("approval_date").isNotNull())
+            .join(focus, "org_key", "left_semi")
+            .withColumn("outcome_year", X.fiscal_year_july("approval_date").cast("int")))
+
+
 def outcome_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed deals and investment outcomes of focus organisations per stage
     and fiscal year (1 July to 30 June) of approval."""
-    s = latest_snapshot(spark, data_dir)
-    focus = org_rows(spark, data_dir, [s]).where(F.col("segment") == "Focus").select("org_key")
-    outs = (load_distinct(spark, data_dir, "outcome", [s])
-            .where((F.col("status") == "Complete") & F.col("stage").isin("Deal", "IGO")
-                   & F.col("approval_date").isNotNull())
-            .join(focus, "org_key", "left_semi"))
-    return (outs.withColumn("outcome_year", X.fiscal_year_july("approval_date").cast("int"))
-            .groupBy("stage", "outcome_year")
+    outs = _focus_outcomes(spark, data_dir, latest_snapshot(spark, data_dir))
+    return (outs.groupBy("stage", "outcome_year")
             .agg(F.count_distinct("org_key").cast("bigint").alias("customers"),
                  F.count_distinct("outcome_id").cast("bigint").alias("outcomes")))
 
 
+def focus_outcome_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed deals and investment outcomes of each focus organisation by fiscal
+    year and market; outcomes without a market stand in a row of their own."""
+    s = latest_snapshot(spark, data_dir)
+    counts = (_focus_outcomes(spark, data_dir, s)
+              .groupBy("org_key", "outcome_year", X.trimmed("market").alias("market"))
+              .agg(F.count_distinct("outcome_id").alias("outcomes")))
+    names = org_rows(spark, data_dir, [s]).select(
+        "org_key", X.trimmed("org_name").alias("org_name"), "entry_date", "sector")
+    return counts.join(names, "org_key").select(
+        "org_key", "org_name", "entry_date", "sector", "outcome_year", "market", "outcomes")
+
+
+def organisation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per organisation and unbroken run of snapshots with the same name,
+    sector, segment and entry date.
+
+    ``reason`` tells whether a run is the organisation's first, follows an absence
+    (returned) or a change of state (changed).
+    """
+    state = ["org_name", "sector", "segment", "entry_date"]
+    rows = org_rows(spark, data_dir, columns=state).withColumn("org_name", X.trimmed("org_name"))
+    # One row per snapshot date: this window runs over a few dozen rows.
+    dates = (load(spark, data_dir, "organisation").select("snapshot_date").distinct()
+             .withColumn("previous", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
+             .withColumn("newest", F.lead("snapshot_date", 1).over(Window.orderBy("snapshot_date")).isNull()))
+    own = Window.partitionBy("org_key").orderBy("snapshot_date")
+    before = F.lag(F.struct("snapshot_date", F.struct(*state).alias("state"))).over(own)
+    rows = rows.join(dates, "snapshot_date").withColumn("before", before)
+    reason = (F.when(F.col("before").isNull(), "first")
+              .when(~F.col("before.snapshot_date").eqNullSafe(F.col("previous")), "returned")
+              .when(~F.col("before.state").eqNullSafe(F.struct(*state)), "changed"))
+    rows = rows.withColumn("reason", reason).withColumn("run", F.count("reason").over(own))
+    first = lambda c: F.min_by(c, "snapshot_date").alias(c)
+    return rows.groupBy("org_key", "run").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("valid_to"),
+        *(first(c) for c in state), F.count(F.lit(1)).alias("snapshots"),
+        F.max("newest").alias("is_current"), first("reason")).drop("run")
+
+
 def sector_new_split(spark: SparkSession, data_dir: str,
                      cutoff: dt.date = X.FOCUS_CUTOFF) -> DataFrame:
     """Focus organisations per sector, new entrants (since ``cutoff``) and existing."""
