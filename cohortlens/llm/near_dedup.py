@@ -41,7 +41,7 @@ TASK_SETS = 10_000
 #: Rows with registers that one task handles.
 TASK_SKETCHES = 100_000
 #: Standard deviations by which an estimate may fall short before a pair is dropped.
-SLACK = 3
+SLACK = 5
 
 
 def _sketches(docs: DataFrame, key: str, text: str, words: int, bands: int) -> DataFrame:

@@ -2,12 +2,14 @@
 credentials among them, are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +112,16 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert all(r.component_id == (0 if r.doc_id < 1000 else r.doc_id) for r in found)
 
 
+def test_pairs_at_the_threshold_pass_the_estimate(spark):
+    agree = np.arange(81)
+    registers = [np.where(np.arange(80) < n, 7, 9).astype("<u2").tobytes() for n in agree]
+    sizes = pd.Series([10_000] * 81)
+    passes = near_dedup._promising(80).func(pd.Series(registers), pd.Series([registers[-1]] * 81), sizes, sizes)
+    chance = [math.comb(80, n) * 0.8**n * 0.2 ** (80 - n) for n in agree]
+    assert sum(c for c, kept in zip(chance, passes) if not kept) < 1e-4
+    assert not passes[40]
+
+
 def test_secrets(docs, nothing):
     found = {r.doc_id: [(s.kind, TEXTS[r.doc_id][s.start : s.end]) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
     assert found[17] == [("access", "AKIA" + "Q7" * 8), ("assign", "password: hunter2222"), ("hex", "deadbeef" * 3)]
