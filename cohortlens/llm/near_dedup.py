@@ -7,11 +7,9 @@ pairs, and the full shingle sets decide on the rest.
 
 Candidates are compared through the smallest member of each bucket first, so a group
 of copies costs one comparison a member. Members that this leaves apart are all
-compared in small buckets. In large ones, those outside the largest component are
-compared with members drawn anew in each round, for as long as rounds find links: the
-fewer are left, the more members each of them meets, and the last few meet all. Large
-buckets without a common core are split by further bands. The work so stays in
-proportion to the members.
+compared in small buckets. Those of large buckets meet by their rarest shingles: two
+similar sets always share one of the first few when both are ordered from rare to
+common, so no similar pair among them is missed.
 """
 
 from __future__ import annotations
@@ -33,9 +31,8 @@ from cohortlens.llm.shingles import MANTISSA_BITS, Powers, registers, shingle_se
 BAND_BYTES = 8
 #: Members up to which all those left apart in a bucket are compared with each other.
 SMALL_BUCKET = 12
-#: Comparisons that a round makes for each member of a larger bucket. Where no more than
-#: this number are left apart, they meet every member.
-SHARE = 4
+#: Counters, each for the shingles with the same lowest bits, that tell rare from common.
+COUNTERS = 1 << 20
 #: Shingle sets, or pairs of them, that one task handles.
 TASK_SETS = 10_000
 #: Rows with registers that one task handles.
@@ -121,11 +118,63 @@ def _shared(rows: DataFrame) -> DataFrame:
     return rows.join(buckets, "bucket")
 
 
-def _drawn(draw: int):
-    """Whether a node is among those of its bucket that a round compares with the nodes
-    left apart: ``SHARE`` comparisons for each node of the bucket, however many are left."""
-    chance = F.pmod(F.xxhash64("node", "bucket", F.lit(draw)), F.lit(1 << 20)) / (1 << 20)
-    return chance * F.col("apart") < SHARE
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """About how many of the sets hold a shingle, by its lowest bits."""
+
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            total += np.bincount((shingles % COUNTERS).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "sets"])
+
+    counted = sets.select("shingles").mapInArrow(count, "counter long, sets long").groupBy("counter").agg(
+        F.sum("sets").alias("sets")).toArrow()
+    total = np.zeros(COUNTERS, np.uint32)
+    total[counted["counter"].to_numpy()] = counted["sets"].to_numpy()
+    return total
+
+
+def _rarest(sets: DataFrame, threshold: int) -> DataFrame:
+    """The rarest shingles of each set, of which similar sets share one, with their
+    ``place`` from rare to common. Any order that is the same for all sets would do;
+    this one brings the fewest together."""
+    commonness = _commonness(sets)
+
+    def rarest(batches):
+        for batch in batches:
+            row, size, place, shingle = [], [], [], []
+            for at, packed in enumerate(batch.column(1).to_pylist()):
+                each = np.frombuffer(packed, np.uint64)
+                first = len(each) - -(-threshold * len(each) // 100) + 1
+                order = np.argsort(commonness[(each % COUNTERS).astype(np.int64)], kind="stable")[:first]
+                row.append(np.full(len(order), at))
+                size.append(np.full(len(order), len(each)))
+                place.append(np.arange(len(order)))
+                shingle.append(each[order].view(np.int64))
+            if row:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.concatenate(row))),
+                     *(pa.array(np.concatenate(c)) for c in (size, place, shingle))], ["node", "size", "place", "shingle"])
+
+    return sets.select("node", "shingles").mapInArrow(
+        rarest, f"node {key_type(sets, 'node')}, size long, place long, shingle long")
+
+
+def _sharing_rare(sets: DataFrame, component: DataFrame, threshold: int) -> DataFrame:
+    """All pairs (a, b) from different components whose sets may be similar: they share
+    one of their rarest shingles, and enough shingles follow it in both."""
+    rows = held(_rarest(sets, threshold).join(component, "node"))
+    mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = held(rows.join(mixed.select("shingle"), "shingle"))
+    one, other = (rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "place", "component")))
+                  for side in ("a", "b"))
+    follow = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    return one.join(other, "shingle").where(
+        (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+        & (follow * (100 + threshold) >= threshold * (F.col("size_a") + F.col("size_b")))
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> DataFrame:
@@ -160,40 +209,23 @@ def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> D
         return held(beside(hopeful, sets, TASK_SETS).where(_similar(threshold)("shingles_a", "shingles_b")).select("a", "b"))
 
     stars = lambda rows: confirmed(rows.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")))
-    links, draw = stars(members), 0
-    while True:
-        links = held(connected_components(links).where("node <> component").select(
-            F.col("component").alias("a"), F.col("node").alias("b")))
-        placed = members.join(links.withColumnRenamed("b", "node"), "node", "left").select(
-            "bucket", "band", "node", F.coalesce("a", "node").alias("component"))
-        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("part"))
-        apart = parts.groupBy("bucket").agg(
-            F.sum("part").alias("size"), F.max(F.struct("part", "component")).alias("main")).where("main.part < size")
-        placed = held(placed.join(apart.withColumn("apart", F.col("size") - F.col("main.part")), "bucket"))
-        small = F.col("size") <= SMALL_BUCKET
-        loose = ~small & (2 * F.col("main.part") < F.col("size")) & (F.col("band") < bands - 1)
-        few, group, many = placed.where(small), placed.where(~small & ~loose), placed.where(loose)
-        others = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
-        pairs = few.join(others, "bucket").where("node < b and component <> component_b").select(
-            F.col("node").alias("a"), "b")
-        centres = group.where(_drawn(draw)).select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
-        rest = group.where("component <> main.component")
-        pairs = pairs.unionByName(rest.join(centres, "bucket").where("component <> component_b").select(
-            F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
-        found = confirmed(pairs)
-        links = links.unionByName(found)
-        members = group.where(F.col("apart") > SHARE).select("bucket", "band", "node")
-        if not many.isEmpty():
-            finer = many.join(sketches.select("node", "registers"), "node").select(
-                "node", "registers", F.col("bucket").alias("outer"),
-                F.explode(F.sequence(F.col("band") + 1, F.lit(bands - 1))).alias("band"))
-            finer = held(_shared(finer.select("node", "band", F.xxhash64(
-                "outer", _band_key(F.col("band"), F.col("registers"))).alias("bucket"))))
-            links = links.unionByName(stars(finer))
-            members = members.unionByName(finer.select("bucket", "band", "node"))
-        elif found.isEmpty() or members.isEmpty():
-            return links
-        members, draw = held(members), draw + 1
+    links = held(connected_components(stars(members)).where("node <> component").select(
+        F.col("component").alias("a"), F.col("node").alias("b")))
+    component = held(nodes.join(links.withColumnRenamed("b", "node"), "node", "left").select(
+        "node", F.coalesce("a", "node").alias("component")))
+    placed = members.join(component, "node")
+    apart = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                                         F.max("component").alias("high")).where("low < high")
+    placed = held(placed.join(apart, "bucket").select("bucket", "size", "node", "component"))
+    few = placed.where(F.col("size") <= SMALL_BUCKET)
+    others = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
+    pairs = few.join(others, "bucket").where("node < b and component <> component_b").select(F.col("node").alias("a"), "b")
+    links = links.unionByName(confirmed(pairs))
+    many = held(placed.where(F.col("size") > SMALL_BUCKET).select("node", "component").distinct())
+    if many.isEmpty():
+        return links
+    wanted = sets.join(to_all(many.select("node")), "node", "left_semi")
+    return links.unionByName(confirmed(_sharing_rare(wanted, many, threshold)))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,

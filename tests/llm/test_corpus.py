@@ -112,6 +112,39 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert all(r.component_id == (0 if r.doc_id < 1000 else r.doc_id) for r in found)
 
 
+def links_in_one_bucket(spark, sets, bands):
+    """Components found, and those of brute force, for sets that all share their first band."""
+    rows = [(n, len(s), bytes(8) + b"".join(hashlib.sha256(b"%d %d" % (n, band)).digest()[:8] for band in range(1, bands)))
+            for n, s in enumerate(sets)]
+    sketches = spark.createDataFrame(rows, "node long, n_shingles long, registers binary")
+    packed = spark.createDataFrame([(n, np.array(sorted(s), np.uint64).tobytes()) for n, s in enumerate(sets)],
+                                   "node long, shingles binary")
+    links = near_dedup.similar_pairs(sketches, lambda wanted: packed.join(wanted, "node", "left_semi"), bands, 80)
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    component = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            if 100 * len(one & sets[b]) >= 80 * len(one | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    return [found.get(n, n) for n in range(len(sets))], component
+
+
+def with_template(draw, template, kept, own):
+    return {*draw.sample(template, kept), *(draw.getrandbits(64) for _ in range(own))}
+
+
+def test_similar_pairs_outside_the_main_group_of_a_bucket(spark):
+    draw = random.Random(7)
+    template = [draw.getrandbits(64) for _ in range(100)]
+    sets = [with_template(draw, template, 98, 2) for _ in range(150)]
+    for _ in range(40):
+        other = with_template(draw, template, 70, 30)
+        sets += [other, {*draw.sample(sorted(other), 90), *(draw.getrandbits(64) for _ in range(10))}]
+    found, component = links_in_one_bucket(spark, sets, 1)
+    assert found == component and len(set(component)) == 41
+
+
 def test_pairs_at_the_threshold_pass_the_estimate(spark):
     agree = np.arange(81)
     registers = [np.where(np.arange(80) < n, 7, 9).astype("<u2").tobytes() for n in agree]
