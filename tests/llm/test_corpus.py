@@ -145,6 +145,15 @@ def test_similar_pairs_outside_the_main_group_of_a_bucket(spark):
     assert found == component and len(set(component)) == 41
 
 
+def test_similar_pairs_with_one_common_band_and_no_main_group(spark):
+    draw = random.Random(8)
+    template = [draw.getrandbits(64) for _ in range(100)]
+    sets = [with_template(draw, template, 85, 15) for _ in range(60)]
+    sets += [{*draw.sample(sorted(s), 91), *(draw.getrandbits(64) for _ in range(9))} for s in sets]
+    found, component = links_in_one_bucket(spark, sets, 2)
+    assert found == component and len(set(component)) == 60
+
+
 def test_pairs_at_the_threshold_pass_the_estimate(spark):
     agree = np.arange(81)
     registers = [np.where(np.arange(80) < n, 7, 9).astype("<u2").tobytes() for n in agree]
