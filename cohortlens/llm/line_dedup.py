@@ -1,6 +1,7 @@
 """Repeated lines across documents, up to a few changed characters.
 
-A line within ``edits`` of another shares one of its edits-plus-one segments with it.
+Short lines may differ by fewer edits than long ones. A line within ``edits`` of
+another shares one of its edits-plus-one segments with it.
 Distinct lines are therefore cut into segments; each line probes, for every length its
 partner may have, the few places where a segment can have moved. Pairs that meet are
 confirmed by bit-parallel edit distance.
@@ -19,8 +20,16 @@ from cohortlens.llm.rows import read
 from cohortlens.llm.shingles import Powers, mixed
 
 EDITS = 2
-#: Shorter lines must be equal: a few edits would make them any other one.
-LEAST_LENGTH = 30
+#: Length from which lines may differ by all edits.
+LONG_LINE = 30
+#: Length from which they may differ by one. Shorter lines must be equal: an edit would
+#: make them any other one.
+LEAST_LENGTH = 12
+
+
+def allowed(length: int, edits: int) -> int:
+    """Edits by which a line may differ from a longer one."""
+    return edits if length >= LONG_LINE else min(edits, 1) if length >= LEAST_LENGTH else 0
 
 
 def segments(length: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,19 +81,20 @@ def _segment_keys(lines: DataFrame, edits: int, name: str, probes: bool) -> Data
             length = np.array([len(t) for t in texts], np.int64)
             begin, line = np.cumsum(length) - length, np.asarray(batch.column(0))
             found = []
-            for shorter in range(edits + 1 if probes else 1):
-                other = length - shorter
-                starts, sizes = segments(other, edits)
-                for part in range(edits + 1):
-                    low = max(-part, shorter - (edits - part)) if probes else 0
-                    high = min(part, shorter + (edits - part)) if probes else 0
-                    for shift in range(low, high + 1):
-                        at = starts[:, part] + shift
-                        fits = (at >= 0) & (at + sizes[:, part] <= length) & (other >= LEAST_LENGTH)
-                        first = (begin + at)[fits]
-                        hashed = powers.hashes(data, first, first + sizes[fits, part])
-                        place = mixed((other[fits] * (edits + 1) + part).astype(np.uint64))
-                        found.append((mixed(hashed ^ place).view(np.int64), line[fits]))
+            for most, least, below in ((min(edits, 1), LEAST_LENGTH, LONG_LINE), (edits, LONG_LINE, np.inf)):
+                for shorter in range(most + 1 if probes else 1):
+                    other = length - shorter
+                    starts, sizes = segments(other, most)
+                    for part in range(most + 1):
+                        low = max(-part, shorter - (most - part)) if probes else 0
+                        high = min(part, shorter + (most - part)) if probes else 0
+                        for shift in range(low, high + 1):
+                            at = starts[:, part] + shift
+                            fits = (at >= 0) & (at + sizes[:, part] <= length) & (other >= least) & (other < below)
+                            first = (begin + at)[fits]
+                            hashed = powers.hashes(data, first, first + sizes[fits, part])
+                            place = mixed((other[fits] * (edits + 1) + part).astype(np.uint64))
+                            found.append((mixed(hashed ^ place).view(np.int64), line[fits]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", name])
 
     return lines.select("line", "text").mapInArrow(keys, f"key long, {name} long")
@@ -107,7 +117,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = to_all(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().checkpoint())
     told = lines.select("line", "text").join(wanted, "line").distinct().checkpoint()
-    near = F.udf(lambda a, b: within(a, b, edits), "boolean", useArrow=True)
+    near = F.udf(lambda a, b: within(a, b, allowed(min(len(a), len(b)), edits)), "boolean", useArrow=True)
     side = lambda name: told.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}"))
     links = pairs.join(side("a"), "a").join(side("b"), "b").where(near("text_a", "text_b")).select("a", "b")
     component = connected_components(links).withColumnRenamed("node", "line")

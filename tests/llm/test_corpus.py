@@ -254,6 +254,9 @@ def test_edit_distance_and_repeated_lines(spark, nothing):
         at = draw.randrange(len(line))
         lines.append(line[:at] + draw.choice(["", "x", "xy"]) + line[at + draw.randint(0, 2):])
     lines += ["", " ", "short", "short", "shirt"]
+    for size in range(8, 33):
+        line = "".join(draw.choices("efgh", k=size))
+        lines += [line, line[: size // 2] + "," + line[size // 2 :], line[1:-1] + "yz"]
 
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -268,7 +271,8 @@ def test_edit_distance_and_repeated_lines(spark, nothing):
     for a, one in enumerate(lines):
         for b in range(a):
             other = lines[b]
-            near = one == other or min(len(one), len(other)) >= line_dedup.LEAST_LENGTH and distance(one, other) <= 2
+            least = min(len(one), len(other))
+            near = distance(one, other) <= (2 if least >= 30 else 1 if least >= 12 else 0)
             assert line_dedup.within(one, other, 2) == (distance(one, other) <= 2)
             if near and one.strip():
                 old, new = max(component[a], component[b]), min(component[a], component[b])
