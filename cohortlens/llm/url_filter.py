@@ -53,6 +53,21 @@ def usual_form(url: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(?:www|m)\.", ""), page, F.lit("?"), F.regexp_replace(query, "^&", ""))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to."""
+    site, (_, path) = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), host_path(url)
+    way, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"[?#].*$", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)", 1))
+    steps = F.split(F.when(way.startswith("/"), way).otherwise(F.concat(folder, way)), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(
+        step == ".", done).otherwise(F.array_append(done, step)))
+    return (F.when((target == url) | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(way == "", F.concat(site, path, rest))
+            .otherwise(F.concat(site, F.array_join(taken, "/"), rest)))
+
+
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], key: str = "page_id", url: str = "url",
                 html: str | None = "html") -> DataFrame:
     """One row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
@@ -68,8 +83,9 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], key: str =
     targets = [F.lit(None).cast("string")]
     if html:
         target = lambda tag, start: F.regexp_extract(F.regexp_extract(F.col(html), tag, 0), start, 1)
-        targets = [target(CANONICAL, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""), target(REFRESH, r"""(?i)\burl\s*=\s*([^"'\s>]+)""")]
+        targets = [target(CANONICAL, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""), target(REFRESH, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""")]
     links = pages.where(address).select(F.col(url).alias("a"), F.explode(F.array(F.col(url), *targets)).alias("target"))
+    links = links.where("target <> ''").select("a", resolved(F.col("target"), F.col("a")).alias("target"))
     links = links.where(F.col("target").contains("://")).select("a", F.concat(F.lit("="), usual_form(F.col("target"))).alias("b"))
     component = connected_components(links).withColumnRenamed("node", "url")
     decided = rows.where("found is not null").select("url", "found.verdict").distinct().join(component, "url")

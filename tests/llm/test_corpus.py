@@ -247,6 +247,16 @@ def test_url_rules_and_aliases(spark):
         6: ("blocked.org", "/a", "blocked.org/a", "block"), 7: ("x.net", "", None, "allow")}
 
 
+def test_relative_and_quoted_aliases(spark):
+    link, refresh = '<link rel="canonical" href="%s">', """<meta http-equiv="refresh" content="0; url='%s'">"""
+    targets = [link % "/en/page", link % "../en/./page", link % "//site.org/en/page", refresh % "https://site.org/en/page",
+               refresh % "/en/page#top", link % "page", link % "mailto:en@site.org", link % "", link % "/go?to=https://site.org/en/page"]
+    pages = [(0, "https://site.org/en/page", None)] + [(n, f"https://site.org/x{n}/{n}", t) for n, t in enumerate(targets, 1)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = url_filter.judge_pages(table, [("block", "site.org", "/en/")]).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in found) == [0, 1, 2, 3, 4, 5]
+
+
 def test_edit_distance_and_repeated_lines(spark, nothing):
     draw = random.Random(1)
     lines = ["".join(draw.choices("abcd ", k=draw.randint(25, 45))) for _ in range(60)]
