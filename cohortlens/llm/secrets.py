@@ -21,7 +21,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-WEAK_IDENTIFIER = re.compile(r"A[KS]IA[A-Z0-9]{6,}|client_?id[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9._-]{6,}")
+WEAK_IDENTIFIER = re.compile(r"A[KS]IA[A-Z0-9]{6,}|(?i:client_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9._-]{6,}")
 WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
 ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s\"'<>]+")
 #: In the order in which spans that start together are listed.

@@ -172,6 +172,12 @@ def test_secrets(docs, nothing):
     assert secrets.find_secrets(nothing).count() == 0
 
 
+@pytest.mark.parametrize("name", ["client_id=", "CLIENT_ID=", '"clientId": "'])
+def test_client_identifiers_in_either_case(name):
+    text = name + 'shop-7731" q8Zr5TnX2mLw9KpV4sBd7'  # made up for the test
+    assert [kind for kind, *_ in secrets.scan(text, 200)] == ["identifier", "secret"]
+
+
 def test_tokens_round_trip(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY)
