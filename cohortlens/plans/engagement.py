@@ -1,24 +1,24 @@
 """Engagement of focus organisations at dated snapshots.
 
-Every measure is aggregated to (organisation, snapshot) before it is joined
-to anything, so the joins that build panels and feature tables run on one
-row per key and the large action/outcome tables are only scanned, filtered
-(snapshot dates and status reach the Parquet reader) and partially
-aggregated. Counts of distinct ids are first reduced to one row per id, which
-both removes reloaded duplicates and spreads the one very large organisation
-over many tasks (its rows hash by id, not by organisation).
+Counts of distinct ids are first reduced to one row per id, which both removes
+reloaded duplicates and spreads the one very large organisation over many tasks
+(its rows hash by id, not by organisation). They are then counted per date, since
+only dates are compared with an organisation's entry date; the counts of all source
+tables are stacked and meet the organisation's attributes in one join of a few
+rows per key. Snapshot dates and statuses reach the Parquet reader.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cohortlens.functions import exprs as X
 from cohortlens.operators.frames import latest_per_key, pct_rank_average
+from cohortlens.operators.reshape import union_all
 from cohortlens.sources.tables import load_distinct, load_keyed
 
 STUDY_SNAPSHOTS = (X.PREV, X.POST)
@@ -74,23 +74,15 @@ def action_grain(spark: SparkSession, data_dir: str, snapshots, months: int) ->
     """One row per (org, snapshot, action, service type, status) of the recent
     actions, with the action's latest start date.
 
-    Every action measure (panel counts, counts by status and by service
-    type) is derived from this one aggregate. Built with the same arguments
-    it is the same plan, so Spark computes its exchange once and reuses it,
-    and the action table is scanned once per query.
+    Rows are dealt by action first, so this aggregate and any coarser one that
+    still has the action among its keys run where the rows already are.
     """
     return (recent_actions(spark, data_dir, snapshots, months)
+            .repartition("org_key", "snapshot_date", "action_id")
             .groupBy("org_key", "snapshot_date", "action_id", "service_type", "status")
             .agg(F.max("start_date").alias("start_max")))
 
 
-def base_actions(spark: SparkSession, data_dir: str, base: DataFrame, snapshots, months: int,
-                 on: list[str]) -> DataFrame:
-    """The per-action aggregate restricted to the organisations of ``base``
-    (Catalyst moves the restriction below the aggregate, before the shuffle)."""
-    return action_grain(spark, data_dir, snapshots, months).join(base.select(*on), on, "left_semi")
-
-
 def focus_base(spark: SparkSession, data_dir: str, base_date: dt.date) -> DataFrame:
     """Organisations whose row at ``base_date`` is in the Focus segment,
     with the attributes the panels take from that row."""
@@ -127,20 +119,25 @@ def actions_by_type_status(spark: SparkSession, data_dir: str, snapshots=STUDY_S
                     F.col("actions_all").cast("bigint"), F.col("actions_aftr").cast("bigint")))
 
 
-def outcomes_summary(spark: SparkSession, data_dir: str, snapshots=STUDY_SNAPSHOTS,
-                     months: int = OUTCOME_MONTHS, stages=OUTCOME_STAGES) -> DataFrame:
-    """Twelve completed-outcome measures per (org, snapshot) over the look-back."""
+def outcome_dates(spark: SparkSession, data_dir: str, snapshots, months: int = OUTCOME_MONTHS,
+                  stages=OUTCOME_STAGES) -> DataFrame:
+    """Completed outcomes in the look-back, summed per (org, snapshot, stage, approval date)."""
     since = X.months_before("snapshot_date", months)
     rows = (load_distinct(spark, data_dir, "outcome", snapshots)
             .where((F.col("status") == "Complete") & F.col("stage").isin(*stages))
             .where(F.coalesce(F.col("approval_date") >= since, F.lit(False))
                    | F.coalesce(F.col("created_date") >= since, F.lit(False))))
-    # Only the approval date is compared with the entry date, so outcomes are
-    # first summed per (stage, approval date) before the join.
-    per_date = rows.groupBy("org_key", "snapshot_date", "stage", "approval_date").agg(
+    return rows.groupBy("org_key", "snapshot_date", "stage", "approval_date").agg(
         F.sum("amount").alias("_amount"), F.sum("outcome_count").alias("_count"),
         F.count(F.lit(1)).alias("_n"))
-    rows = per_date.join(org_entry(spark, data_dir, snapshots), ["org_key", "snapshot_date"], "left")
+
+
+def outcomes_summary(spark: SparkSession, data_dir: str, snapshots=STUDY_SNAPSHOTS,
+                     months: int = OUTCOME_MONTHS, stages=OUTCOME_STAGES) -> DataFrame:
+    """Twelve completed-outcome measures per (org, snapshot) over the look-back."""
+    # Only the approval date is compared with the entry date, so outcomes reach
+    # the join summed per date.
+    rows = outcome_dates(spark, data_dir, snapshots, months, stages).join(org_entry(spark, data_dir, snapshots), ["org_key", "snapshot_date"], "left")
     aftr = F.coalesce(F.col("approval_date") > F.col("entry_date"), F.lit(False))
 
     def stage_count(stage, cond=None):
@@ -237,10 +234,10 @@ def service_action_wide(spark: SparkSession, data_dir: str, snapshots=STUDY_SNAP
                         months: int = ACTION_MONTHS) -> DataFrame:
     """Recent service actions per (org, snapshot, service type) with the
     organisation's service total at that snapshot."""
-    per_type = (actions_by_type_status(spark, data_dir, snapshots, months)
+    per_type = (action_grain(spark, data_dir, snapshots, months)
                 .where(F.col("service_type").isNotNull())
                 .groupBy("org_key", "snapshot_date", "service_type")
-                .agg(F.sum("actions_all").cast("bigint").alias("actions")))
+                .agg(F.count(F.lit(1)).alias("actions")))
     w = Window.partitionBy("org_key", "snapshot_date")
     return per_type.withColumn("service_total", F.sum("actions").over(w).cast("bigint"))
 
@@ -256,54 +253,98 @@ def nonservice_actions(spark: SparkSession, data_dir: str, snapshots=STUDY_SNAPS
 
 # --------------------------------------------------------------------------- panels
 
-def _panel_measures(spark, data_dir, base: DataFrame, snapshots, months, on: list[str]):
-    """Action, objective and fund counts per (base org, snapshot); absent when none.
+#: What a panel can measure; each topic reads one source table.
+PANEL_TOPICS = ("actions", "objectives", "funds")
+FEATURE_TOPICS = (*PANEL_TOPICS, "outcomes")
 
-    ``base`` holds the keys ``on`` and the entry date the after-entry counts
-    compare with: keyed by org_key alone (one base row for every snapshot) or
-    by (org_key, snapshot_date) (each snapshot its own base row).
-    """
-    entry = base.select(*on, F.col("entry_date").alias("_entry"))
-    per_action = (base_actions(spark, data_dir, base, snapshots, months, on)
+
+def _action_dates(spark: SparkSession, data_dir: str, snapshots, months: int) -> DataFrame:
+    """Recent actions counted per (org, snapshot, start date, start date as a service)."""
+    is_service = F.col("service_type").isNotNull()
+    per_action = (action_grain(spark, data_dir, snapshots, months)
                   .groupBy("org_key", "snapshot_date", "action_id")
-                  .agg(F.max("start_max").alias("start_max"),
-                       F.max(F.when(F.col("service_type").isNotNull(), F.col("start_max")))
-                       .alias("svc_start_max"),
-                       F.max(F.col("service_type").isNotNull()).alias("is_service"),
+                  .agg(F.max("start_max").alias("started"),
+                       F.max(F.when(is_service, F.col("start_max"))).alias("service_started"),
+                       F.max(is_service).alias("is_service"),
                        # (service type, status) pairs of the action, counted so that
                        # the totals by status and of services sum them exactly.
-                       F.count(F.when(F.col("status").isin("proposed", "agreed"), 1)).alias("_n_active"),
-                       F.count(F.when(F.col("status") == "complete", 1)).alias("_n_complete"),
-                       F.count(F.when(F.col("service_type").isNotNull(), 1)).alias("_n_service")))
-    actions = (per_action.join(entry, on)
-               .groupBy("org_key", "snapshot_date").agg(
-                   F.count(F.lit(1)).cast("bigint").alias("actions_all"),
-                   F.count(F.when(F.col("start_max") > F.col("_entry"), 1)).cast("bigint")
-                   .alias("actions_aftr"),
-                   F.count(F.when(F.col("is_service"), 1)).cast("bigint").alias("service_actions_all"),
-                   F.count(F.when(F.col("svc_start_max") > F.col("_entry"), 1)).cast("bigint")
-                   .alias("service_actions_aftr"),
-                   F.sum("_n_active").cast("bigint").alias("active"),
-                   F.sum("_n_complete").cast("bigint").alias("complete"),
-                   F.sum("_n_service").cast("bigint").alias("service_total")))
-    # Summed per creation date before the join: only that date meets the entry date.
-    objectives = (load_distinct(spark, data_dir, "objective", snapshots)
-                  .where(X.is_live_status("status"))
-                  .groupBy("org_key", "snapshot_date", "created_on")
-                  .agg(F.sum("objective_count").alias("_count"))
-                  .join(entry, on)
-                  .groupBy("org_key", "snapshot_date").agg(
-                      F.sum("_count").cast("bigint").alias("objectives_all"),
-                      F.sum(F.when(F.col("created_on") > F.col("_entry"), F.col("_count"))
-                            .otherwise(F.lit(0))).cast("bigint").alias("objectives_aftr")))
-    funds = (active_fund_rows(spark, data_dir, snapshots)
-             .join(entry, on, "left_semi")
-             .groupBy("org_key", "snapshot_date", "fund_type", "fund_id")
-             .agg(F.max("amount_approved").alias("_amount"))
-             .groupBy("org_key", "snapshot_date")
-             .agg(F.count_distinct("fund_id").cast("bigint").alias("active_funds"),
-                  F.sum("_amount").cast("decimal(18,2)").alias("fund_amount")))
-    return actions, objectives, funds
+                       F.count_if(F.col("status").isin("proposed", "agreed")).alias("_active"),
+                       F.count_if(F.col("status") == "complete").alias("_complete"),
+                       F.count_if(is_service).alias("_services")))
+    return per_action.groupBy("org_key", "snapshot_date", "started", "service_started").agg(
+        F.count(F.lit(1)).alias("n_actions"), F.count_if("is_service").alias("n_service_actions"),
+        F.sum("_active").alias("n_active"), F.sum("_complete").alias("n_complete"),
+        F.sum("_services").alias("n_services"))
+
+
+def _dated_measures(spark: SparkSession, data_dir: str, snapshots, months: int, topics) -> DataFrame:
+    """The topics' counts stacked, each per organisation, snapshot and the dates that an
+    entry date can be compared with.
+
+    An organisation with a tenth of all actions leaves here with a row per date,
+    so the join by organisation that follows has no hot key.
+    """
+    def objectives():
+        return (load_distinct(spark, data_dir, "objective", snapshots).where(X.is_live_status("status"))
+                .groupBy("org_key", "snapshot_date", F.col("created_on").alias("created"))
+                .agg(F.sum("objective_count").alias("n_objectives")))
+
+    def funds():
+        return _distinct_funds(spark, data_dir, snapshots).groupBy("org_key", "snapshot_date").agg(
+            F.count_distinct("fund_id").alias("n_funds"), F.sum("amount").alias("funds_sum"))
+
+    def outcomes():
+        return outcome_dates(spark, data_dir, snapshots).select(
+            "org_key", "snapshot_date", F.col("_count").alias("n_outcomes"), F.col("_amount").alias("outcomes_sum"),
+            F.when(F.col("stage") == "Deal", F.col("_n")).otherwise(0).alias("n_deals"))
+
+    read = {"actions": lambda: _action_dates(spark, data_dir, snapshots, months),
+            "objectives": objectives, "funds": funds, "outcomes": outcomes}
+    return union_all([read[topic]() for topic in topics])
+
+
+def _measure_columns(topics) -> list[Column]:
+    """Aggregates of the stacked counts per organisation and snapshot; null where a
+    topic has no rows."""
+    def after(date, count):
+        counted = F.when(F.col(date) > F.col("entry_date"), F.col(count)).otherwise(F.lit(0))
+        return F.sum(F.when(F.col(count).isNotNull(), counted))
+
+    columns = {
+        "actions": {
+            "actions_all": F.sum("n_actions"), "actions_aftr": after("started", "n_actions"),
+            "service_actions_all": F.sum("n_service_actions"),
+            "service_actions_aftr": after("service_started", "n_service_actions"),
+            "active": F.sum("n_active"), "complete": F.sum("n_complete"), "service_total": F.sum("n_services")},
+        "objectives": {"objectives_all": F.sum("n_objectives"), "objectives_aftr": after("created", "n_objectives")},
+        "funds": {"active_funds": F.sum("n_funds"), "fund_amount": F.sum("funds_sum").cast("decimal(18,2)")},
+        "outcomes": {"outcome_all": F.sum("n_outcomes"), "deals_all": F.sum("n_deals"),
+                     "amount_all": F.sum("outcomes_sum").cast("decimal(18,2)")}}
+    return [column.alias(name) for topic in topics for name, column in columns[topic].items()]
+
+
+def measured(spark: SparkSession, data_dir: str, rows: DataFrame, snapshots, topics=PANEL_TOPICS,
+             months: int = ACTION_MONTHS) -> DataFrame:
+    """``rows``, one per (org_key, snapshot_date) with an entry_date, and the topics' measures."""
+    dated = _dated_measures(spark, data_dir, snapshots, months, topics)
+    return (rows.join(dated, ["org_key", "snapshot_date"], "left").groupBy(*rows.columns)
+            .agg(*_measure_columns(topics)))
+
+
+def focus_rows(spark: SparkSession, data_dir: str, snapshots, base_date: dt.date) -> DataFrame:
+    """Rows at the snapshots of organisations in Focus at ``base_date``, with that
+    date's name, sector and entry date and the number of the snapshots they are at.
+    Reads the organisation table once."""
+    org = org_rows(spark, data_dir, sorted({*snapshots, base_date}), ["org_name", "sector", "segment", "entry_date"])
+    at_base = (F.col("snapshot_date") == X.d(base_date)) & (F.col("segment") == "Focus")
+    wanted = F.col("snapshot_date").isin(*snapshots)
+    own = Window.partitionBy("org_key")
+    return (org.select("org_key", "snapshot_date", "segment",
+                       F.max(F.when(at_base, F.struct("org_name", "sector", "entry_date"))).over(own).alias("_base"),
+                       F.count_if(wanted).over(own).cast("int").alias("snapshot_count"))
+            .where(F.col("_base").isNotNull() & wanted)
+            .select("org_key", "snapshot_date", "_base.org_name", "_base.sector", "segment", "_base.entry_date",
+                    "snapshot_count"))
 
 
 PANEL_COLUMNS = ["org_key", "snapshot_date", "org_name", "sector", "segment", "entry_date",
@@ -311,19 +352,9 @@ PANEL_COLUMNS = ["org_key", "snapshot_date", "org_name", "sector", "segment", "e
                  "service_actions_aftr", "objectives_all", "objectives_aftr", "active_funds"]
 
 
-# Action counts by status, the service total (distinct actions per service
-# type summed) and the approved amount of the active funds, kept by the
-# feature table next to the panel columns.
-STATUS_COLUMNS = ["active", "complete", "service_total", "fund_amount"]
-
-
-def _finish_panel(rows: DataFrame, measures, cutoff, extra: list[str] = ()) -> DataFrame:
-    keys = ["org_key", "snapshot_date"]
-    actions, objectives, funds = measures
-    panel = (rows.join(actions, keys, "left").join(objectives, keys, "left")
-             .join(funds, keys, "left"))
-    return (panel.withColumn("is_new", X.is_new("entry_date", cutoff))
-            .withColumn("cohort", X.cohort("entry_date")).select(*PANEL_COLUMNS, *extra))
+def _finish_panel(panel: DataFrame, cutoff: dt.date) -> DataFrame:
+    return panel.withColumns({"is_new": X.is_new("entry_date", cutoff), "cohort": X.cohort("entry_date")}).select(
+        *PANEL_COLUMNS)
 
 
 def engagement_panel(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
@@ -332,20 +363,9 @@ def engagement_panel(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
     """Per focus organisation (Focus at ``post``) and each of ``prev``/``post``
     where it has a row: recent actions, service actions, objectives and active
     funds, overall and after segment entry. Missing measures stay null."""
-    return panel_for(spark, data_dir, sorted({prev, post}), post, cutoff, months)
-
-
-def panel_for(spark: SparkSession, data_dir: str, snapshots, base_date: dt.date,
-              cutoff: dt.date = X.FOCUS_CUTOFF, months: int = ACTION_MONTHS,
-              with_status: bool = False) -> DataFrame:
-    """The engagement panel for any set of snapshots, the base taken at ``base_date``
-    (``with_status`` adds the action counts by status and the service total)."""
-    snapshots = list(snapshots)
-    base = focus_base(spark, data_dir, base_date)
-    rows = (org_rows(spark, data_dir, snapshots).select("org_key", "snapshot_date", "segment")
-            .join(base, "org_key"))
-    measures = _panel_measures(spark, data_dir, base, snapshots, months, ["org_key"])
-    return _finish_panel(rows, measures, cutoff, STATUS_COLUMNS if with_status else [])
+    snapshots = sorted({prev, post})
+    rows = focus_rows(spark, data_dir, snapshots, post)
+    return _finish_panel(measured(spark, data_dir, rows, snapshots, months=months), cutoff)
 
 
 def panel_each_date(spark: SparkSession, data_dir: str, snapshots,
@@ -354,11 +374,9 @@ def panel_each_date(spark: SparkSession, data_dir: str, snapshots,
     each date's base is the organisations in Focus at that date, with that
     row's attributes, as if the panel were built for that date alone."""
     snapshots = list(snapshots)
-    rows = (org_rows(spark, data_dir, snapshots).where(F.col("segment") == "Focus")
-            .select("org_key", "snapshot_date", "org_name", "sector", "segment", "entry_date"))
-    measures = _panel_measures(spark, data_dir, rows, snapshots, months,
-                               ["org_key", "snapshot_date"])
-    return _finish_panel(rows, measures, cutoff)
+    rows = (org_rows(spark, data_dir, snapshots, ["org_name", "sector", "segment", "entry_date"])
+            .where(F.col("segment") == "Focus"))
+    return _finish_panel(measured(spark, data_dir, rows, snapshots, months=months), cutoff)
 
 
 def engagement_current(spark: SparkSession, data_dir: str, cutoff: dt.date = X.FOCUS_CUTOFF,
@@ -368,11 +386,9 @@ def engagement_current(spark: SparkSession, data_dir: str, cutoff: dt.date = X.F
     completed deals and investment outcomes approved since the cutoff."""
     s = snapshot or latest_snapshot(spark, data_dir)
     base = focus_base(spark, data_dir, s)
-    keys = base.select("org_key")
     since = X.d(cutoff)
     acts = (load_keyed(spark, data_dir, "action").where(F.col("snapshot_date") == X.d(s))
             .where(X.is_live_status("status")).where(F.col("start_date") >= since)
-            .join(keys, "org_key", "left_semi")
             .groupBy("org_key", "action_id")
             .agg(F.max(F.col("service_type").isNotNull()).alias("is_service"))
             .groupBy("org_key").agg(
@@ -380,14 +396,12 @@ def engagement_current(spark: SparkSession, data_dir: str, cutoff: dt.date = X.F
                 F.count(F.when(F.col("is_service"), 1)).alias("service_actions_since")))
     objs = (load_distinct(spark, data_dir, "objective", [s])
             .where(X.is_live_status("status")).where(F.col("created_on") >= since)
-            .join(keys, "org_key", "left_semi")
             .groupBy("org_key").agg(F.sum("objective_count").alias("objectives_since")))
-    funds = (active_fund_rows(spark, data_dir, [s]).join(keys, "org_key", "left_semi")
+    funds = (active_fund_rows(spark, data_dir, [s])
              .groupBy("org_key").agg(F.count_distinct("fund_id").alias("active_funds")))
     outs = (load_distinct(spark, data_dir, "outcome", [s])
             .where((F.col("status") == "Complete") & F.col("stage").isin("Deal", "IGO")
                    & (F.col("approval_date") >= since))
-            .join(keys, "org_key", "left_semi")
             .groupBy("org_key", "outcome_id", "stage").agg(F.sum("amount").alias("amount"))
             .groupBy("org_key").agg(
                 F.count(F.when(F.col("stage") == "Deal", 1)).alias("deals"),
@@ -417,24 +431,16 @@ def feature_rows(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
     tables built on it.
     """
     snaps = sorted({prev, post})
-    keys = ["org_key", "snapshot_date"]
-    # Counts by status and the service total come from the panel's own
-    # per-action aggregate, so the action table is scanned once.
-    panel = panel_for(spark, data_dir, snaps, post, with_status=True)
-    outcomes = outcomes_summary(spark, data_dir, snaps).select(
-        *keys, "outcome_all", "deals_all", "amount_all")
-    joined = panel.join(outcomes, keys, "left")
+    panel = measured(spark, data_dir, focus_rows(spark, data_dir, snaps, post), snaps, FEATURE_TOPICS)
     counts = ["actions_all", "actions_aftr", "service_actions_all", "service_actions_aftr",
               "objectives_all", "objectives_aftr", "active_funds", "active", "complete",
               "service_total", "outcome_all", "deals_all"]
-    out = joined.select(
-        "org_key", "snapshot_date", "org_name", "sector", "segment", "entry_date", "is_new",
-        "cohort",
+    return panel.select(
+        "org_key", "snapshot_date", "org_name", "sector", "segment", "entry_date",
+        X.is_new("entry_date").alias("is_new"), X.cohort("entry_date").alias("cohort"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(c)
-          for c in ("amount_all", "fund_amount")])
-    return out.withColumn("snapshot_count",
-                          F.count(F.lit(1)).over(Window.partitionBy("org_key")).cast("int"))
+          for c in ("amount_all", "fund_amount")], "snapshot_count")
 
 
 FEATURE_COLUMNS = ["org_key", "snapshot_date", "sector", "cohort", "actions_all", "actions_aftr",
@@ -450,24 +456,25 @@ def snapshot_feature_table(spark: SparkSession, data_dir: str, prev: dt.date = X
     return feature_rows(spark, data_dir, prev, post).select(*FEATURE_COLUMNS)
 
 
+def action_pairs(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
+                 post: dt.date = X.POST) -> DataFrame:
+    """One row per organisation present at both snapshots: its recent actions at each
+    and the percentile rank of those at ``prev``. Only actions and organisations are read."""
+    snaps = sorted({prev, post})
+    rows = focus_rows(spark, data_dir, snaps, post).where(F.col("snapshot_count") == 2)
+    counted = measured(spark, data_dir, rows, snaps, ["actions"])
+
+    def at(date):
+        return F.max(F.when(F.col("snapshot_date") == X.d(date), F.coalesce("actions_all", F.lit(0))))
+
+    wide = counted.groupBy("org_key").agg(at(prev).alias("a_prev"), at(post).alias("a_aftr"))
+    return pct_rank_average(wide, "a_prev", "pct_rank")
+
+
 def _cluster_wide(spark: SparkSession, data_dir: str, prev: dt.date, post: dt.date,
                   cuts=X.CLUSTER_CUTS) -> DataFrame:
-    """One row per organisation present at both snapshots: recent actions,
-    cluster and label at each, the percentile rank at ``prev`` and the
-    change code.
-
-    The feature rows arrive partitioned by org_key (their snapshot count is
-    a window on it), so folding the two rows of an organisation into one is
-    a map-side aggregate with no further shuffle, and every measure table
-    is scanned once.
-    """
-    rows = feature_rows(spark, data_dir, prev, post).where(F.col("snapshot_count") == 2)
-    is_prev = F.col("snapshot_date") == X.d(prev)
-    is_post = F.col("snapshot_date") == X.d(post)
-    wide = rows.groupBy("org_key").agg(
-        F.max(F.when(is_prev, F.col("actions_all"))).alias("a_prev"),
-        F.max(F.when(is_post, F.col("actions_all"))).alias("a_aftr"))
-    wide = pct_rank_average(wide, "a_prev", "pct_rank")
+    """``action_pairs`` with cluster and label at each snapshot and the change code."""
+    wide = action_pairs(spark, data_dir, prev, post)
     # One projection for every derived column (each withColumn would analyse
     # the whole plan again).
     c_prev, c_aftr = X.bucket("a_prev", cuts), X.bucket("a_aftr", cuts)
@@ -585,8 +592,8 @@ def group_change_means(spark: SparkSession, data_dir: str, prev: dt.date = X.PRE
 
 
 def _both_snapshot_orgs(spark, data_dir, prev, post) -> DataFrame:
-    return (feature_rows(spark, data_dir, prev, post).where(F.col("snapshot_count") == 2)
-            .select("org_key").distinct())
+    return (focus_rows(spark, data_dir, sorted({prev, post}), post)
+            .where((F.col("snapshot_count") == 2) & (F.col("snapshot_date") == X.d(post))).select("org_key"))
 
 
 def service_usage_change(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
