@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cohortlens.operators.reshape import join_null_safe
 from cohortlens.session import materialize
 
 # The most distinct values a category may have when its values become
@@ -115,9 +116,10 @@ def pct_change(df: DataFrame, part: list[str], order: str, col: str, name: str)
     return df.withColumn(name, F.when(prev != 0, F.col(col).cast("double") / prev - 1.0))
 
 
-def positions_within(df: DataFrame, strata: list[str], order: str, name: str,
+def positions_within(df: DataFrame, strata: list[str], order: str | list[str | Column], name: str,
                      partitions: int | None = None) -> DataFrame:
-    """1-based position of each row inside its stratum, ordered by ``order``.
+    """1-based position of each row inside its stratum, ordered by ``order``: a column or
+    several, each of them possibly descending or with nulls last (``F.desc_nulls_last``).
 
     A window partitioned by the stratum would sort a whole stratum in one
     task; strata here are few and large (segment x sector). Instead the rows
@@ -125,21 +127,22 @@ def positions_within(df: DataFrame, strata: list[str], order: str, name: str,
     rows, and a small table of per-partition counts (strata x partitions)
     gives each partition's offset. Boundaries of the ranges are sampled anew by
     every run, so the ranged rows are stored once and both sides read them.
-    ``order`` must be unique within a stratum.
+    ``order`` must be unique within a stratum; rows with a null in ``strata`` form
+    strata of their own.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *[F.col(c) for c in strata], F.col(order))
+    by = [F.col(c) if isinstance(c, str) else c for c in ([order] if isinstance(order, (str, Column)) else order)]
+    ranged = materialize(df.repartitionByRange(n, *[F.col(c) for c in strata], *by)
                          .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*strata, "_pid").orderBy(order)))
+        "_local", F.row_number().over(Window.partitionBy(*strata, "_pid").orderBy(*by)))
     counts = ranged.groupBy(*strata, "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*strata).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    out = local.join(offsets.drop("_cnt"), [*strata, "_pid"], "left")
-    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")).drop(
-        "_pid", "_local", "_offset")
+    out = join_null_safe(local, offsets.drop("_cnt"), [*strata, "_pid"])
+    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long")).select(*df.columns, name)
 
 
 def pct_rank_average(df: DataFrame, col: str, name: str) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cohortlens.functions import exprs as X
-from cohortlens.operators.frames import latest_per_key, pct_rank_average
+from cohortlens.operators.frames import global_row, latest_per_key, pct_rank_average
 from cohortlens.operators.reshape import union_all
+from cohortlens.session import materialize
 from cohortlens.sources.tables import load_distinct, load_keyed
 
 STUDY_SNAPSHOTS = (X.PREV, X.POST)
@@ -503,6 +504,32 @@ def intensity_clusters(spark: SparkSession, data_dir: str, prev: dt.date = X.PRE
                     "change_code"))
 
 
+def cluster_thresholds_by_quantile(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV, post: dt.date = X.POST,
+                                   low: float = 34, high: float = 67) -> DataFrame:
+    """Engagement clusters whose cuts come from the data: the least numbers of recent actions
+    at ``prev`` whose percentile ranks reach ``low`` and ``high``.
+
+    The cuts hold for both snapshots and stand on every row. Without a number that ranks
+    high enough there is no upper cut, and no organisation is High.
+    """
+    wide = materialize(action_pairs(spark, data_dir, prev, post))
+    cuts = global_row(wide, *[F.min(F.when(F.col("pct_rank") >= rank, F.col("a_prev"))).alias(name)
+                              for name, rank in (("low_cut", low), ("high_cut", high))])
+    low_cut, high_cut = (F.lit(cuts[name]).cast("bigint") for name in ("low_cut", "high_cut"))
+
+    def cluster(actions):
+        return (F.when(F.col(actions) < low_cut, 0).when(high_cut.isNull() | (F.col(actions) < high_cut), 1)
+                .otherwise(2))
+
+    sides = F.explode(F.array(*[F.struct(X.d(date).alias("snapshot_date"), F.col(a).alias("actions_all"),
+                                         cluster(a).alias("cluster"))
+                                for date, a in ((prev, "a_prev"), (post, "a_aftr"))]))
+    code = F.concat(*[F.substring(X.label_of(cluster(a)), 1, 1) for a in ("a_prev", "a_aftr")])
+    return wide.select("org_key", code.alias("change_code"), sides.alias("_s")).select(
+        "org_key", "_s.snapshot_date", "_s.actions_all", low_cut.alias("low_cut"), high_cut.alias("high_cut"),
+        "_s.cluster", X.label_of(F.col("_s.cluster")).alias("cluster_label"), "change_code")
+
+
 def before_after_wide(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
                       post: dt.date = X.POST) -> DataFrame:
     """One row per organisation present at both snapshots: each measure before
@@ -639,7 +666,6 @@ def service_long(spark: SparkSession, data_dir: str, prev: dt.date = X.PREV,
                  post: dt.date = X.POST) -> DataFrame:
     """Actions per (org, snapshot, service type) for every feature row and every
     service type seen, zeros included."""
-    from cohortlens.session import materialize
     svc = materialize(service_action_wide(spark, data_dir, sorted({prev, post})))
     # Types are dealt over slots and every feature row visits each slot, so the
     # list of types stays a table however long it grows.

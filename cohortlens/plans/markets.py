@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,13 @@ def customer_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 
+def target_markets_at(spark: SparkSession, data_dir: str, snapshot: dt.date) -> DataFrame:
+    """Each organisation's target markets at the snapshot with stage and start date."""
+    return (customer_market_rows(spark, data_dir)
+            .where((F.col("snapshot_date") == X.d(snapshot)) & (F.col("target_flag") == "Target Market"))
+            .select("org_key", "market", "market_stage", "tm_start"))
+
+
 def toggled_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, the organisations that switched it off and on again as a target
     market, and how many of these target it at the latest snapshot."""

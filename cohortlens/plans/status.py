@@ -15,8 +15,10 @@ from pyspark.sql import Window
 
 from cohortlens.functions import exprs as X
 from cohortlens.operators.frames import pivot_unique
-from cohortlens.plans.engagement import (funds_summary, objectives_category,
-                                         service_action_wide)
+from cohortlens.operators.reshape import top_k_per_group, union_all
+from cohortlens.plans.engagement import (ACTION_MONTHS, action_grain, funds_summary,
+                                         objectives_category, service_action_wide)
+from cohortlens.session import materialize
 from cohortlens.sources.tables import load_keyed
 
 STATES = (("Pre", X.PREV), ("Mid", X.MID), ("Post", X.POST))
@@ -138,6 +140,79 @@ def cohort_measure_distribution(spark: SparkSession, data_dir: str, states=STATE
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))
 
 
+def _support_used(spark: SparkSession, data_dir: str, snapshots) -> DataFrame:
+    """What each organisation used at each snapshot: ``kind`` (service, other actions,
+    clinics, funds, fund amount), ``service_type`` of services, and ``used``."""
+    keys = ["org_key", "snapshot_date"]
+    other = F.col("service_type").isNull()
+    actions = (action_grain(spark, data_dir, snapshots, ACTION_MONTHS).groupBy(*keys, "service_type")
+               .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct("action_id").alias("actions"))
+               .select(*keys, F.when(other, "other actions").otherwise("service").alias("kind"), "service_type",
+                       F.when(other, F.col("actions")).otherwise(F.col("pairs")).alias("used")))
+    clinics = objectives_category(spark, data_dir, snapshots).select(
+        *keys, F.lit("clinics").alias("kind"), F.col("obj_all").alias("used"))
+    funds = funds_summary(spark, data_dir, snapshots).groupBy(*keys).agg(
+        F.sum("active_funds").alias("funds"), F.sum("amount").alias("fund amount")).unpivot(
+        keys, ["funds", "fund amount"], "kind", "used")
+    return union_all([actions, clinics, funds])
+
+
+def status_cohort_changes(spark: SparkSession, data_dir: str, states=STATES) -> DataFrame:
+    """Mean use of support at the first and last state per traffic-light change cohort;
+    organisations that used none count as zero."""
+    first, last = states[0][1], states[-1][1]
+    measures = {"services": "service", "other actions": "other actions", "clinics": "clinics", "fund amount": "fund amount"}
+
+    def at(kind, date):
+        hit = (F.col("kind") == kind) & (F.col("snapshot_date") == X.d(date))
+        return F.coalesce(F.sum(F.when(hit, F.col("used"))), F.lit(0)).cast("double")
+
+    used = _support_used(spark, data_dir, [first, last]).groupBy("org_key").agg(F.array(*[
+        F.struct(F.lit(name).alias("measure"), at(kind, first).alias("pre"), at(kind, last).alias("post"))
+        for name, kind in measures.items()]).alias("used"))
+    none = F.array(*[F.struct(F.lit(name).alias("measure"), F.lit(0.0).alias("pre"), F.lit(0.0).alias("post"))
+                     for name in measures])
+    orgs = status_cohort(spark, data_dir, states).where(F.col("status_cohort").isNotNull())
+    rows = orgs.join(used, "org_key", "left").select("status_cohort", F.inline(F.coalesce("used", none)))
+    return rows.groupBy("status_cohort", "measure").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("pre").alias("mean_pre"), F.avg("post").alias("mean_post"),
+        F.avg(F.col("post") - F.col("pre")).alias("mean_change"))
+
+
+def status_cohort_unused_support(spark: SparkSession, data_dir: str, states=STATES, k: int = 5) -> DataFrame:
+    """Support that organisations of each traffic-light change cohort did not use at the last
+    state: every organisation against the ``k`` services most used in its cohort,
+    cashflow clinics, funds and other actions."""
+    name = lambda kind, service_type: F.concat_ws(":", kind, service_type)
+    used = _support_used(spark, data_dir, [states[-1][1]]).groupBy("org_key").agg(F.map_from_entries(
+        F.collect_list(F.struct(name("kind", "service_type"), F.col("used").cast("bigint")))).alias("_used"),
+        F.collect_list(F.when(F.col("kind") == "service", F.struct("service_type", "used"))).alias("_services"))
+    orgs = materialize(status_cohort(spark, data_dir, states).where(F.col("status_cohort").isNotNull())
+                       .select("org_key", "status_cohort").join(used, "org_key", "left"))
+
+    # The ranking sorts one row per service type of a cohort, never its organisations.
+    totals = orgs.select("status_cohort", F.inline("_services")).groupBy("status_cohort", "service_type").agg(
+        F.sum("used").alias("total"))
+    ranked = top_k_per_group(totals, ["status_cohort"], k, [F.desc("total"), F.asc("service_type")], "service_rank")
+    services = ranked.groupBy("status_cohort").agg(F.collect_list(F.struct(
+        F.lit("service").alias("kind"), "service_type", "service_rank")).alias("_services"))
+    others = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(None).cast("string").alias("service_type"),
+                                F.lit(None).cast("int").alias("service_rank"))
+                       for kind in ("clinics", "funds", "other actions")])
+
+    # One row per cohort, of which there are eight at most, so this side is always small.
+    grid = orgs.drop("_services").join(F.broadcast(services), "status_cohort", "left").select(
+        "status_cohort", "org_key", F.transform(
+            F.concat(F.coalesce("_services", F.filter(others, lambda i: F.lit(False))), others),
+            lambda i: F.struct(i.kind.alias("kind"), i.service_type.alias("service_type"), i.service_rank.alias("service_rank"),
+                               F.coalesce(F.try_element_at("_used", name(i.kind, i.service_type)), F.lit(0)).alias("used"))
+        ).alias("_items"))
+    unused_items = F.size(F.filter("_items", lambda i: i.used == 0)).alias("unused_items")
+    return grid.select("status_cohort", "org_key", unused_items, F.inline("_items")).select(
+        "status_cohort", "org_key", "kind", "service_type", "service_rank", "used",
+        (F.col("used") == 0).alias("unused"), "unused_items")
+
+
 def flow_edges_two_step(spark: SparkSession, data_dir: str, states=STATES) -> DataFrame:
     """Edges of light states first->middle and middle->last with organisation counts."""
     panel = traffic_light_panel(spark, data_dir, states)

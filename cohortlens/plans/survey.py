@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import exprs as X
-from cohortlens.operators.frames import category_values, first_per_key, first_present_per_key
+from cohortlens.operators.frames import first_per_key, first_present_per_key, positions_within
 from cohortlens.operators.stats import pearson_sql
 from cohortlens.plans.engagement import cluster_pairs, intensity_clusters, latest_snapshot
+from cohortlens.plans.markets import target_markets_at
 from cohortlens.sources.tables import load, load_keyed
 
 # The survey waves of the two fiscal years studied: (fiscal_year, wave).
@@ -201,6 +202,23 @@ def nps_wave_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.withColumn("nps_sum", X.row_sum(names).cast("bigint"))
 
 
+#: Survey periods as (name, waves); a period takes the first of its waves that was answered.
+PERIODS = (("w_1or2", ((2020, 2), (2020, 1))), ("w_3", ((2020, 3),)),
+           ("w_4or5", ((2021, 2), (2021, 1))), ("w_6", ((2021, 3),)))
+
+
+def nps_matrix_by_intensity(spark: SparkSession, data_dir: str, model: str = "CM") -> DataFrame:
+    """Promoter codes per contact and survey period, and the contact's position by their sum
+    among the contacts whose organisations have the same engagement-intensity label."""
+    codes = [X.nps_code_of(X.first_present([_wave_col("w", *wave) for wave in waves])).cast("int").alias(name)
+             for name, waves in PERIODS]
+    labels = scores(spark, data_dir, model).select("org_key", "label")
+    rows = nps_wave_matrix(spark, data_dir).select("contact_key", "org_key", *codes).join(labels, "org_key", "left")
+    names = [name for name, _ in PERIODS]
+    rows = rows.select("contact_key", "org_key", "label", *names, X.row_sum(names).cast("bigint").alias("nps_sum"))
+    return positions_within(rows, ["label"], [F.desc("nps_sum"), "contact_key"], "position")
+
+
 def nps_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow edges of promoter categories from the earlier to the later fiscal
     year, per focus group and for all groups together."""
@@ -380,32 +398,52 @@ def latest_wave_answers(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("answer_id", "contact_key", "fiscal_year", "wave", "question", "answer"))
 
 
+def _too_soon_answers(spark: SparkSession, data_dir: str, question: str) -> DataFrame:
+    """Explanations why it was too soon to tell (any case and outer white space of the question)."""
+    return (load_keyed(spark, data_dir, "survey_answer")
+            .where((X.norm_text("question") == question.lower()) & X.blank_to_null("answer").isNotNull()))
+
+
+def _target_market_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organisation's target markets at the latest snapshot with stage, start and
+    age in complete months (null without a start, or if it lies ahead)."""
+    s = latest_snapshot(spark, data_dir, "customer_market")
+    age = F.when(F.col("tm_start") <= X.d(s), F.floor(F.months_between(X.d(s), "tm_start")).cast("int"))
+    return target_markets_at(spark, data_dir, s).withColumn("tm_age_months", age)
+
+
+def too_soon_target_markets(spark: SparkSession, data_dir: str, question: str = TOO_SOON_QUESTION) -> DataFrame:
+    """Target markets of the organisation of everyone who explained why it was too soon to
+    tell, and its engagement change code. Without target markets a respondent keeps one row."""
+    who = _too_soon_answers(spark, data_dir, question).groupBy("org_key", "contact_key").agg(
+        F.min_by("respondent_name", "answer_id").alias("respondent_name"))
+    codes = cluster_pairs(spark, data_dir).select("org_key", "change_code")
+    return (who.join(_target_market_details(spark, data_dir), "org_key", "left").join(codes, "org_key", "left")
+            .select("org_key", "contact_key", "respondent_name", "market", "market_stage", "tm_start", "tm_age_months",
+                    "change_code"))
+
+
 def too_soon_list(spark: SparkSession, data_dir: str, question: str = TOO_SOON_QUESTION) -> DataFrame:
-    """Respondents who answered that it was too soon to tell, with all their
-    answers of that wave pivoted by question, the organisation's engagement
-    change code and its target markets at the latest snapshot."""
-    ans = (load(spark, data_dir, "survey_answer")
-           .select(F.upper("org_key").alias("org_key"), "contact_key", "respondent_name",
-                   "wave_year", "question", X.blank_to_null("answer").alias("answer")))
-    who = (ans.where((F.col("question") == question) & F.col("answer").isNotNull())
-           .select("org_key", "contact_key", "wave_year").distinct())
-    questions = category_values(ans, "question")
-    mine = ans.join(who, ["org_key", "contact_key", "wave_year"], "left_semi")
-    wide = mine.groupBy("org_key", "contact_key", "wave_year").agg(
-        F.max("respondent_name").alias("respondent_name"),
-        *[F.max(F.when(F.col("question") == q, F.col("answer"))).alias(q) for q in questions])
+    """Respondents who explained why it was too soon to tell, one row per wave.
+
+    ``answers`` maps every question they were asked in that wave to the answer (null if
+    blank; the greatest of several), so any number of questions with any names fits.
+    ``markets`` lists the organisation's target markets with stage, start and age.
+    """
+    keys = ["org_key", "contact_key", "wave_year"]
+    who = _too_soon_answers(spark, data_dir, question).select(*keys).distinct()
+    answers = (load_keyed(spark, data_dir, "survey_answer").join(who, keys, "left_semi")
+               .groupBy(*keys, "question")
+               .agg(F.max(X.blank_to_null("answer")).alias("answer"), F.max("respondent_name").alias("respondent_name"))
+               .groupBy(*keys)
+               .agg(F.max("respondent_name").alias("respondent_name"),
+                    F.map_from_entries(F.sort_array(F.collect_list(F.struct("question", "answer")))).alias("answers")))
     codes = cluster_pairs(spark, data_dir).select("org_key", "change_code")
-    s = latest_snapshot(spark, data_dir, "customer_market")
-    markets = (load_keyed(spark, data_dir, "customer_market")
-               .where((F.col("snapshot_date") == X.d(s)) & (F.col("target_flag") == "Target Market"))
-               .select("org_key", X.trimmed("market").alias("market")).distinct()
-               .groupBy("org_key")
-               .agg(F.count(F.lit(1)).cast("bigint").alias("target_markets"),
-                    F.array_join(F.array_sort(F.collect_list("market")), ", ").alias("markets")))
-    return (wide.join(codes, "org_key", "left").join(markets, "org_key", "left")
-            .select("org_key", "contact_key", "respondent_name", "wave_year", *[F.col(f"`{q.replace('`', '``')}`") for q in questions],
-                    "change_code", F.coalesce("target_markets", F.lit(0)).alias("target_markets"),
-                    "markets"))
+    markets = _target_market_details(spark, data_dir).groupBy("org_key").agg(F.sort_array(F.collect_list(
+        F.struct("market", "market_stage", "tm_start", "tm_age_months"))).alias("markets"))
+    return (answers.join(codes, "org_key", "left").join(markets, "org_key", "left")
+            .select("org_key", "contact_key", "respondent_name", "wave_year", "answers", "change_code",
+                    F.coalesce(F.size("markets"), F.lit(0)).alias("target_markets"), "markets"))
 
 
 # --------------------------------------------------------------------------- sampling and keys

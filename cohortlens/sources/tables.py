@@ -57,6 +57,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "intensity_score": _schema(
         ("org_key", S), ("model", S), ("org_name", S), ("sector", S), ("label", S),
         ("final_score", DBL), ("market_count", I), ("fund", S)),
+    "customer_group": _schema(
+        ("member_id", L), ("group_key", L), ("group_name", S), ("group_status", S),
+        ("primary_org_key", S), ("member_name", S), ("member_status", S)),
 }
 
 

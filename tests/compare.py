@@ -5,9 +5,10 @@ import decimal
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["organisation", "action", "outcome", "objective", "fund", "customer_market", "market",
-          "survey_invite", "survey_response", "survey_answer", "intensity_score"]
+          "survey_invite", "survey_response", "survey_answer", "intensity_score", "customer_group"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,6 +23,12 @@ def norm(v, places=6):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, Row):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, (decimal.Decimal, float)):
         f = float(v)
         if math.isnan(f):
