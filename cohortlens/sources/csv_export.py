@@ -51,22 +51,3 @@ def snapshot_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
             .select(*EXPORT_COLUMNS))
     write_csv(rows, f"{out}/csv")
     return read_csv_as(spark, f"{out}/csv", export_schema())
-
-
-def read_sheet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one spreadsheet sheet landed as CSV (header row, declared
-    schema), dropping rows in which every cell is empty."""
-    rows = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-    return rows.dropna(how="all")
-
-
-def dated_path(template: str, date: dt.date) -> str:
-    """The path of a dated extract from a name template such as
-    ``'/landing/organisation_{date:%Y%m%d}.csv'``."""
-    return template.format(date=date)
-
-
-def read_dated_csv(spark: SparkSession, template: str, date: dt.date,
-                   schema: T.StructType) -> DataFrame:
-    """Read the CSV extract of ``date`` named by ``template`` with a declared schema."""
-    return read_csv_as(spark, dated_path(template, date), schema)

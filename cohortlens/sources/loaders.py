@@ -3,10 +3,9 @@
 Each loader reads with the declared schema, normalises keys and text,
 routes rows with missing keys to a quarantine folder, keeps one row per key
 (exact copies once, otherwise the latest ``loaded_at``) and writes the result.
-Snapshot tables are written partitioned by snapshot_date with dynamic
-partition overwrite: loading some snapshots again replaces exactly those
-partitions, and a stopped load leaves the previous partitions in place
-(Spark's commit protocol moves a partition in only when the job commits).
+Snapshot tables are stored partitioned by snapshot_date: loading some snapshots again
+replaces exactly those parts of the table and of its quarantine in one commit, and
+a stopped load leaves both as they were.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from cohortlens.operators.frames import latest_per_key
 from cohortlens.plans.survey import (INVITE_COLUMNS, RESPONSE_COLUMNS, dedupe_invites,
                                     parse_responses)
 from cohortlens.session import shared_dir
+from cohortlens.sources.parts import read_parts, replace_parts
 from cohortlens.sources.tables import SCHEMAS, load
 
 
@@ -28,18 +28,6 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return (out_dir or shared_dir(spark, job)).rstrip("/")
 
 
-def write_snapshot_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by snapshot_date, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
-
-
-def read_snapshot_table(spark: SparkSession, path: str, columns: list[str],
-                        schema=None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).select(*columns)
-
-
 def _load_snapshot(spark: SparkSession, data_dir: str, table: str, out: str,
                    clean: list[Column], keys: list[str], required: list[str],
                    snapshots: list[dt.date] | None) -> DataFrame:
@@ -50,17 +38,14 @@ def _load_snapshot(spark: SparkSession, data_dir: str, table: str, out: str,
     for c in required:
         valid = valid & F.col(c).isNotNull()
     rows = raw.select(*clean, valid.alias("_valid"))
-    # Quarantined rows are kept per snapshot like the table, so reloading some
-    # snapshots replaces only their quarantined rows.
-    write_snapshot_table(rows.where(~F.col("_valid")).drop("_valid"), f"{out}/_quarantine")
     good = rows.where("_valid").drop("_valid")
     # One aggregate per key: exact copies collapse into one row and, of rows
     # that differ, the latest load wins (ties broken by the row's values).
-    picked = latest_per_key(good, keys, ["loaded_at"])
-    columns = [c for c in good.columns]
-    result = picked.select(*columns)
-    write_snapshot_table(result, f"{out}/table")
-    return read_snapshot_table(spark, f"{out}/table", columns, result.schema)
+    picked = latest_per_key(good, keys, ["loaded_at"]).select(*good.columns)
+    parts = None if snapshots is None else [f"snapshot_date={date}" for date in snapshots]
+    replace_parts(spark, out, {"table": picked, "quarantine": rows.where(~F.col("_valid")).drop("_valid")},
+                  ["snapshot_date"], parts)
+    return read_parts(spark, out, "table", picked.schema)
 
 
 def org_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -105,8 +90,8 @@ def customer_market_load(spark: SparkSession, data_dir: str, out_dir: str | None
     columns = ["org_key", "market", "snapshot_date", "target_flag", "market_stage", "tm_start",
                "tm_end", "rows"]
     result = customer_market_rows(spark, data_dir).select(*columns)
-    write_snapshot_table(result, f"{out}/table")
-    return read_snapshot_table(spark, f"{out}/table", columns, result.schema)
+    replace_parts(spark, out, {"table": result}, ["snapshot_date"])
+    return read_parts(spark, out, "table", result.schema)
 
 
 def survey_response_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

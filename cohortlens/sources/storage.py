@@ -1,4 +1,4 @@
-"""Small helpers over the cluster file system (listing and existence checks).
+"""Small helpers over the cluster file system (folder listings).
 
 They go through the Hadoop FileSystem of the session, so they work for any
 shared store Spark can write to (HDFS, object stores, local folders).
@@ -16,11 +16,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def child_names(spark: SparkSession, path: str, with_file: str | None = None) -> list[str]:
     """Names of the sub-folders of ``path`` (optionally only those holding ``with_file``)."""
     fs, p = _fs_and_path(spark, path)
@@ -35,10 +30,3 @@ def child_names(spark: SparkSession, path: str, with_file: str | None = None) ->
             continue
         names.append(name)
     return sorted(names)
-
-
-def remove_staging(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling job wrote itself in this run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -2,10 +2,10 @@
 
 Every snapshot date's panel rows depend only on that date's extracts, and the
 panel is stored partitioned by snapshot_date, so upserting the rows keyed by
-(org_key, snapshot_date) of a date is replacing that date's partition
-(dynamic partition overwrite). After a step's partitions are written, its
-dates are added to ``_commits``; a restart processes the dates that are not
-there, in whatever order extracts arrive, and a date asked for by name is
+(org_key, snapshot_date) of a date is replacing that date's part. A step's parts
+are replaced in one commit, which also records that its dates are done; a date that
+has no rows any more is recorded as empty. A restart processes the dates that are not
+recorded, in whatever order extracts arrive, and a date asked for by name is
 always processed, so a reloaded extract replaces its rows.
 """
 
@@ -14,19 +14,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortlens.plans.engagement import PANEL_COLUMNS, panel_each_date
+from cohortlens.plans.engagement import panel_each_date
 from cohortlens.session import shared_dir
-from cohortlens.sources.storage import exists
+from cohortlens.sources.parts import read_parts, replace_parts, stored_parts
 from cohortlens.sources.tables import load
 
 
 def committed_dates(spark: SparkSession, out_dir: str) -> set[dt.date]:
     """The snapshot dates whose steps committed."""
-    if not exists(spark, f"{out_dir}/_commits"):
-        return set()
-    return {r.date for r in spark.read.schema("date date").json(f"{out_dir}/_commits").collect()}
+    return {dt.date.fromisoformat(part.split("=")[1]) for name, part in stored_parts(spark, out_dir) if name == "panel"}
 
 
 def snapshot_dates(spark: SparkSession, data_dir: str) -> list[dt.date]:
@@ -36,12 +33,9 @@ def snapshot_dates(spark: SparkSession, data_dir: str) -> list[dt.date]:
 
 
 def refresh_step(spark: SparkSession, data_dir: str, out_dir: str, dates: list[dt.date]) -> None:
-    """Compute and upsert the panel rows of ``dates``, then commit them."""
-    panel = panel_each_date(spark, data_dir, dates)
-    (panel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(f"{out_dir}/panel"))
-    (spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias("date"))
-     .write.mode("append").json(f"{out_dir}/_commits"))
+    """Compute the panel rows of ``dates`` and put them in the place of the stored ones."""
+    replace_parts(spark, out_dir, {"panel": panel_each_date(spark, data_dir, dates)}, ["snapshot_date"],
+                  [f"snapshot_date={date}" for date in dates])
 
 
 def engagement_panel_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -61,6 +55,4 @@ def engagement_panel_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     for i in range(0, len(pending), max(1, dates_per_step)):
         refresh_step(spark, data_dir, out, pending[i:i + max(1, dates_per_step)])
     schema = panel_each_date(spark, data_dir, wanted[:1] or [dt.date(1970, 1, 1)]).schema
-    if not exists(spark, f"{out}/panel"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/panel").select(*PANEL_COLUMNS)
+    return read_parts(spark, out, "panel", schema)

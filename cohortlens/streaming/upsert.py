@@ -1,52 +1,28 @@
-"""Upserts into a Parquet table partitioned by a few low-cardinality columns.
+"""Upserts into a stored table partitioned by a few low-cardinality columns.
 
 A batch replaces, inside the partitions it touches, the rows whose keys it
 holds; every other partition is left as it is, so a batch costs the size of
-the partitions it touches, not of the table. The merged partitions are first
-staged (Spark does not overwrite a path it is reading) and then swapped in
-with dynamic partition overwrite.
-
-Replaying a batch after a failure is safe: replacing keys with the same rows
-again gives the same table, whether the failure came before the staging
-write, between it and the swap, or during the swap.
+the partitions it touches, not of the table. The merged partitions are written
+beside the old ones and take their place in one commit, so a batch that is
+replayed after a stop starts from the table as it was before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from cohortlens.sources.storage import exists, remove_staging
-
+from pyspark.sql import DataFrame
 
-def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The table under ``root``, or None before the first batch."""
-    path = f"{root}/table"
-    if not exists(spark, path):
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+from cohortlens.sources.parts import read_parts, replace_parts
 
 
-def upsert_partitions(spark: SparkSession, root: str, batch: DataFrame, keys: list[str],
-                      partitions: list[str], batch_id: int) -> None:
+def upsert_partitions(root: str, name: str, batch: DataFrame, keys: list[str], partitions: list[str]) -> None:
     """Replace the rows of ``batch``'s keys in the partitions it touches.
 
     ``partitions`` must be among ``keys``, so a key lives in one partition.
     """
-    table = f"{root}/table"
-    staging = f"{root}/_staging/{batch_id}"
-    current = read_table(spark, root, batch.schema)
-    if current is None:
-        merged = batch
-    else:
-        # The touched partitions are few (one per fiscal year and wave), so
-        # the semi join prunes the read to them.
-        touched = batch.select(*partitions).distinct()
-        merged = (current.join(touched, partitions, "left_semi")
-                  .join(batch.select(*keys), keys, "left_anti")
-                  .unionByName(batch))
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.schema(batch.schema).parquet(staging)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(table))
-    remove_staging(spark, staging)
+    spark = batch.sparkSession
+    # The touched partitions are few (one per fiscal year and wave), so
+    # the semi join prunes the read to them.
+    touched = batch.select(*partitions).distinct()
+    kept = (read_parts(spark, root, name, batch.schema).join(touched, partitions, "left_semi")
+            .join(batch.select(*keys), keys, "left_anti"))
+    replace_parts(spark, root, {name: kept.unionByName(batch)}, partitions, [])

@@ -3,13 +3,16 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans.engagement import panel_each_date
 from cohortlens.plans.survey import latest_responses
-from cohortlens.sources import csv_export, loaders
+from cohortlens.sources import csv_export, loaders, parts
+from cohortlens.sources.parts import read_parts
 from cohortlens.sources.tables import SCHEMAS, load
 from cohortlens.streaming import refresh, responses
+from cohortlens.streaming.upsert import upsert_partitions
 
 
 def rows(df, cols=None):
@@ -28,7 +31,8 @@ def test_org_load_quarantines_and_replaces_one_partition(spark, tiny, scratch_di
     out = f"{scratch_dir}/out"
     table = loaders.org_snapshot_load(spark, src, out)
     assert table.count() == table.select("org_key", "snapshot_date").distinct().count()
-    assert spark.read.parquet(f"{out}/_quarantine").count() == 1
+    quarantine = lambda: read_parts(spark, out, "quarantine", table.schema).count()
+    assert quarantine() == 1
     first = reload.select(F.upper("org_key").alias("k"), "snapshot_date").collect()[0]
     got = table.where((F.col("org_key") == first.k) & (F.col("snapshot_date") == first.snapshot_date))
     assert [r.manager for r in got.collect()] == ["Reloaded"]
@@ -36,8 +40,12 @@ def test_org_load_quarantines_and_replaces_one_partition(spark, tiny, scratch_di
     bad_date = bad.collect()[0].snapshot_date
     one = sorted({r.snapshot_date for r in table.select("snapshot_date").collect()} - {bad_date})[0]
     again = loaders.org_snapshot_load(spark, src, out, snapshots=[one])
-    assert rows(again) == before
-    assert spark.read.parquet(f"{out}/_quarantine").count() == 1
+    assert rows(again) == before and quarantine() == 1
+    # The extract is corrected: its bad row is gone, and so is all of another date.
+    org.where(F.col("snapshot_date") != one).write.parquet(f"{scratch_dir}/corrected/organisation.parquet")
+    again = loaders.org_snapshot_load(spark, f"{scratch_dir}/corrected", out, snapshots=[one, bad_date])
+    assert quarantine() == 0 and again.where(F.col("snapshot_date") == one).count() == 0
+    assert {r.snapshot_date for r in again.collect()} == {r[1] for r in before} - {one}
 
 
 def test_invite_load_keeps_one_row_per_triple(spark, tiny, scratch_dir):
@@ -97,20 +105,41 @@ def test_schemas_are_declared_for_every_source_table():
                             "intensity_score"}
 
 
-def test_partition_upsert_is_idempotent_and_leaves_other_partitions(spark, scratch_dir):
-    from cohortlens.streaming.upsert import read_table, upsert_partitions
+def test_upsert_replaces_touched_partitions_at_once(spark, scratch_dir, monkeypatch):
     schema = "contact_key string, wave int, fiscal_year int, score int"
-    keys, parts = ["contact_key", "wave", "fiscal_year"], ["fiscal_year", "wave"]
-    root = f"{scratch_dir}/t"
-    first = spark.createDataFrame([("a", 1, 2020, 1), ("b", 1, 2020, 2), ("a", 2, 2021, 3)], schema)
-    upsert_partitions(spark, root, first, keys, parts, 0)
-    other = f"{root}/table/fiscal_year=2021/wave=2"
-    before = sorted(os.listdir(other))
-    second = spark.createDataFrame([("a", 1, 2020, 9), ("c", 1, 2020, 4)], schema)
-    upsert_partitions(spark, root, second, keys, parts, 1)
-    upsert_partitions(spark, root, second, keys, parts, 1)
-    got = sorted(tuple(r) for r in read_table(spark, root, first.schema)
-                 .select("contact_key", "wave", "fiscal_year", "score").collect())
-    assert got == [("a", 1, 2020, 9), ("a", 2, 2021, 3), ("b", 1, 2020, 2), ("c", 1, 2020, 4)]
-    assert sorted(os.listdir(other)) == before
-    assert not os.path.exists(f"{root}/_staging/1")
+    keys, partitions = ["contact_key", "wave", "fiscal_year"], ["fiscal_year", "wave"]
+    table = lambda: sorted(map(tuple, parts.read_parts(spark, scratch_dir, "t", first.schema).collect()))
+    first = spark.createDataFrame([("a", 1, 2020, 1), ("b", 1, 2020, 2), ("a", 2, 2021, 3), ("d", 3, 2021, 3)], schema)
+    upsert_partitions(scratch_dir, "t", first, keys, partitions)
+    untouched = parts.stored_parts(spark, scratch_dir)["t", "fiscal_year=2021/wave=3"]
+    before = table()
+    second = spark.createDataFrame([("a", 1, 2020, 9), ("c", 1, 2020, 4), ("a", 2, 2021, 5)], schema)
+
+    # The job stops when its rows are written but not yet listed.
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        upsert_partitions(scratch_dir, "t", second, keys, partitions)
+    monkeypatch.undo()
+    # And once more while it writes the list.
+    os.makedirs(f"{scratch_dir}/_parts/{len(os.listdir(f'{scratch_dir}/_parts')) + 1:08d}")
+    assert table() == before
+
+    for _ in range(2):  # a replayed batch changes nothing
+        upsert_partitions(scratch_dir, "t", second, keys, partitions)
+        assert table() == [("a", 1, 2020, 9), ("a", 2, 2021, 5), ("b", 1, 2020, 2), ("c", 1, 2020, 4), ("d", 3, 2021, 3)]
+    assert parts.stored_parts(spark, scratch_dir)["t", "fiscal_year=2021/wave=3"] == untouched
+    assert len(parts.unused_versions(spark, scratch_dir, "t")) == 2
+
+
+def test_refresh_empties_a_date_without_focus_organisations(spark, tiny, scratch_dir):
+    dates = refresh.snapshot_dates(spark, tiny)[:2]
+    full = refresh.engagement_panel_refresh(spark, tiny, f"{scratch_dir}/out", dates=dates)
+    assert {r.snapshot_date for r in full.collect()} == set(dates)
+    source = f"{scratch_dir}/source"
+    for table in ("action", "objective", "fund"):
+        load(spark, tiny, table).write.parquet(f"{source}/{table}.parquet")
+    left = F.when(F.col("snapshot_date") == dates[0], "Grow").otherwise(F.col("segment"))
+    load(spark, tiny, "organisation").withColumn("segment", left).write.parquet(f"{source}/organisation.parquet")
+    again = refresh.engagement_panel_refresh(spark, source, f"{scratch_dir}/out", dates=dates[:1])
+    assert {r.snapshot_date for r in again.collect()} == {dates[1]}
+    assert refresh.committed_dates(spark, f"{scratch_dir}/out") == set(dates)

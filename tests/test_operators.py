@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cleaning as C
 from cohortlens.operators import reshape as R
-from cohortlens.sources.csv_export import dated_path, read_dated_csv, read_sheet, write_csv
+from cohortlens.sources.csv_export import write_csv
+from cohortlens.sources.sheets import dated_path, read_dated_csv, read_sheet
 from cohortlens.sources.sql import run_sql
 from tests.conftest import data_root
 
@@ -146,6 +147,22 @@ def test_sheet_round_trip_drops_empty_rows(spark, scratch_dir):
         ("a", 1, dt.date(2021, 5, 2)), ("line break", None, None)]
 
 
+def test_sheets_are_read_by_header(spark, scratch_dir):
+    """Columns in another order, one more than declared, a bad number and a cell of two lines."""
+    with open(f"{scratch_dir}/sheet.csv", "w", encoding="utf-8") as sheet:
+        sheet.write('note,n,name\r\n"two\nlines, ""quoted""",1, Zoë \r\n,n/a,Ann\r\n,,\r\nx,3\r\n\\,4,"\\"\r\n')
+    schema = spark.createDataFrame([], "name string, n int, note string").schema
+    rows = read_sheet(spark, f"{scratch_dir}/sheet.csv", schema)
+    assert rows.columns == ["name", "n", "note", "rejected_record"]
+    good = rows.where("rejected_record is null")
+    assert good.count() == 2
+    assert sorted(tuple(r)[:3] for r in good.collect()) == [(" Zoë ", 1, 'two\nlines, "quoted"'), ("\\", 4, "\\")]
+    assert sorted(r[0] for r in rows.where("rejected_record is not null").select("rejected_record").collect()) == [
+        ",n/a,Ann", "x,3"]
+    with pytest.raises(ValueError, match="no column other"):
+        read_sheet(spark, f"{scratch_dir}/sheet.csv", schema.add("other", "string"))
+
+
 def test_run_sql_binds_parameters(spark):
     d = f"{data_root()}/sf0.001"
     text = ("select count(*) as n from organisation "

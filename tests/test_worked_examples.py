@@ -95,7 +95,8 @@ def test_load_check_compares_with_the_last_snapshot_before_a_gap(spark, tables):
 
 
 def test_load_check_counts_add_up(spark, sf001):
-    rows = result(load_check.snapshot_load_check(spark, sf001), "source_table", "snapshot_date", "entities", "added", "gone")
+    rows = load_check.snapshot_load_check(spark, sf001).select("source_table", "snapshot_date", "entities", "added", "gone")
+    rows = sorted(map(tuple, rows.collect()), key=lambda row: row[:2])
     assert len({row[0] for row in rows}) == 5
     for (table, _, before, *_), (same, _, now, added, gone) in zip(rows, rows[1:]):
         assert now == before + added - gone if table == same else added is None
