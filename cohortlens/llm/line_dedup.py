@@ -5,6 +5,11 @@ another shares one of its edits-plus-one segments with it.
 Distinct lines are therefore cut into segments; each line probes, for every length its
 partner may have, the few places where a segment can have moved. Pairs that meet are
 confirmed by bit-parallel edit distance.
+
+Many lines made from one template share a segment without being alike. They all meet
+the first line that has it, and each other only through pairs of characters that
+this first line lacks (see ``marks``). Only lines that differ from it in one place by three
+characters or so have too few of them, and still meet all others of the template.
 """
 
 from __future__ import annotations
@@ -25,6 +30,10 @@ LONG_LINE = 30
 #: Length from which they may differ by one. Shorter lines must be equal: an edit would
 #: make them any other one.
 LEAST_LENGTH = 12
+#: Lines with a segment in common that are all compared with each other.
+FEW = 8
+#: Characters compared at once where lines may be equal.
+BLOCK = 32
 
 
 def allowed(length: int, edits: int) -> int:
@@ -43,20 +52,24 @@ def segments(length: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
 def within(a: str, b: str, edits: int) -> bool:
     """Whether the edit distance is at most ``edits``. One bit of an integer stands for
     each of the 2 * edits + 1 diagonals, and a step along a run of equal characters
-    moves them all at once."""
+    moves them all at once. Blocks that are equal at both ends are passed over."""
     if abs(len(a) - len(b)) > edits:
         return False
-    width = 2 * edits + 1
-    full = (1 << width) - 1
+    start, end = 0, 0
+    while start < len(a) and a[start : start + BLOCK] == b[start : start + BLOCK]:
+        start += BLOCK
+    a, b = a[start:], b[start:]
+    while end + BLOCK <= min(len(a), len(b)) and a[len(a) - end - BLOCK : len(a) - end] == b[len(b) - end - BLOCK : len(b) - end]:
+        end += BLOCK
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    full = (1 << (2 * edits + 1)) - 1
+    places = {}
+    for at, char in enumerate(b, edits):
+        places[char] = places.get(char, 0) | 1 << at
     # reach[e] has bit d set if a[:i] can become b[:i + d - edits] with e edits.
     reach = [((1 << (edits + e + 1)) - (1 << edits)) & full for e in range(edits + 1)]
     for i, char in enumerate(a):
-        same = 0
-        for d in range(width):
-            at = i + d - edits
-            if 0 <= at < len(b) and b[at] == char:
-                same |= 1 << d
-        before = 0
+        same, before = places.get(char, 0) >> i & full, 0
         for e in range(edits + 1):
             old = reach[e]
             now = old & same
@@ -68,10 +81,33 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(reach[edits] >> (len(b) - len(a) + edits) & 1)
 
 
-def _segment_keys(lines: DataFrame, edits: int, name: str, probes: bool) -> DataFrame:
-    """``key`` (length, number and content of a segment) and the line's hash as ``name``:
-    of its own segments, or of the places where those of a partner up to ``edits``
-    shorter may stand in it."""
+def marks(line: str, first: str, edits: int) -> list[str]:
+    """Pairs of neighbouring characters that tell the line from others like ``first``.
+
+    Pairs are taken in a fixed order, those that ``first`` lacks before all others, until
+    more than ``edits`` of their places don't overlap. As many edits can't remove them
+    all, so two lines within ``edits`` of each other have a mark in common.
+    """
+    places, known = {}, {first[at : at + 2] for at in range(len(first) - 1)}
+    for at in range(len(line) - 1):
+        places.setdefault(line[at : at + 2], []).append(at)
+    found, taken = [], []
+    for pair in sorted(places, key=lambda pair: (pair in known, pair)):
+        found.append(pair)
+        taken = sorted(taken + places[pair][: 2 * edits + 3])
+        apart, last = 0, -2
+        for at in taken:
+            if at >= last + 2:
+                apart, last = apart + 1, at
+        if apart > edits:
+            break
+    return found
+
+
+def _segment_keys(lines: DataFrame, edits: int, probes: bool) -> DataFrame:
+    """``key`` (length, number and content of a segment), the ``line``'s hash and whether the
+    segment is its ``own``: only those, or all places where the segments of a partner up
+    to ``edits`` shorter may stand in it."""
 
     def keys(batches):
         powers = Powers()
@@ -94,32 +130,64 @@ def _segment_keys(lines: DataFrame, edits: int, name: str, probes: bool) -> Data
                             first = (begin + at)[fits]
                             hashed = powers.hashes(data, first, first + sizes[fits, part])
                             place = mixed((other[fits] * (edits + 1) + part).astype(np.uint64))
-                            found.append((mixed(hashed ^ place).view(np.int64), line[fits]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", name])
-
-    return lines.select("line", "text").mapInArrow(keys, f"key long, {name} long")
+                            found.append((mixed(hashed ^ place).view(np.int64), line[fits],
+                                          np.full(len(first), shorter == shift == 0)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "line", "own"])
+
+    return lines.select("line", "text").mapInArrow(keys, "key long, line long, own boolean")
+
+
+def _pair(a: str, b: str) -> list:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _told(rows: DataFrame, distinct: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with the text of the lines in ``columns``, as ``text_`` and the column's name."""
+    rows = rows.checkpoint()
+    wanted = to_all(rows.select(F.explode(F.array(*columns)).alias("line")).distinct().checkpoint())
+    texts = distinct.join(wanted, "line").checkpoint()
+    for name in columns:
+        rows = rows.join(texts.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}")), name)
+    return rows
+
+
+def _candidates(distinct: DataFrame, edits: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of lines that may be within ``edits`` of each other, or are joined by
+    others that may."""
+    firsts = _segment_keys(distinct, edits, False).groupBy("key").agg(
+        F.min("line").alias("first"), F.count("*").alias("owners"))
+    met = _segment_keys(distinct, edits, True).join(firsts, "key").where(
+        "owners > 1 or line <> first").distinct().checkpoint()
+    pairs = met.where("line <> first").select(*_pair("line", "first"))
+    few = met.where(F.col("owners").between(2, FEW))
+    pairs = pairs.unionByName(few.where("own").select("key", F.col("line").alias("owner")).join(
+        few, "key").where("line <> owner").select(*_pair("line", "owner")))
+
+    # Lines near the first one are joined through it, so only others look for partners.
+    described = F.udf(lambda line, first: (within(line, first, allowed(min(len(line), len(first)), edits)),
+                                           marks(line, first, edits)), "near boolean, marks array<string>", useArrow=True)
+    many = _told(met.where(F.col("owners") > FEW), distinct, ["line", "first"]).select(
+        "key", "line", "own", described("text_line", "text_first").alias("as_first")).select(
+        "key", "line", "own", "as_first.near", F.explode("as_first.marks").alias("mark")).checkpoint()
+    others = many.select("key", "mark", F.col("line").alias("other"), F.col("own").alias("other_own"))
+    return pairs.unionByName(many.where("not near").join(others, ["key", "mark"]).where(
+        "line <> other and (own or other_own)").select(*_pair("line", "other"))).distinct()
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_lines``, ``repeated`` (numbers from 0 of the
+    """One row per key and text: ``doc_id``, ``n_lines``, ``repeated`` (numbers from 0 of the
     lines that repeat an earlier one).
 
     Earlier means a smaller key, then a smaller number; the first of each class stays.
     Lines are known by 64-bit hashes. Blank lines never repeat; a null text counts as an
-    empty one, and rows that share a key and text share their result.
+    empty one, and rows that repeat both key and text give one row.
     """
     lines = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("content"),
                         F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("number", "text"))
     lines = lines.withColumn("line", F.when(F.col("text").rlike(r"\S"), F.xxhash64("text")))
     distinct = lines.where(F.col("line").isNotNull() & (F.length("text") >= LEAST_LENGTH)).select("line", "text").distinct()
-    kept, probes = (_segment_keys(distinct, edits, *side) for side in (("a", False), ("b", True)))
-    pairs = probes.join(kept, "key").where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    wanted = to_all(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().checkpoint())
-    told = lines.select("line", "text").join(wanted, "line").distinct().checkpoint()
     near = F.udf(lambda a, b: within(a, b, allowed(min(len(a), len(b)), edits)), "boolean", useArrow=True)
-    side = lambda name: told.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").where(near("text_a", "text_b")).select("a", "b")
+    links = _told(_candidates(distinct, edits), distinct, ["a", "b"]).where(near("text_a", "text_b")).select("a", "b")
     component = connected_components(links).withColumnRenamed("node", "line")
     placed = lines.drop("text").join(component, "line", "left").withColumn("class", F.coalesce("component", "line")).checkpoint()
     place = F.struct("doc_id", "number")

@@ -302,6 +302,42 @@ def test_edit_distance_and_repeated_lines(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_lines_of_one_template(spark):
+    """Made-up lines that share most of a sentence. Similar ones are found among hundreds that
+    aren't, without comparing most of them."""
+    draw = random.Random(31)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(14)] for _ in range(2)]
+    lines = []
+    for n in range(700):
+        line = list(words[n % 2])
+        for at in draw.sample(range(14), draw.choice([1, 1, 2])):
+            line[at] += "".join(draw.choices(letters, k=draw.choice([1, 3, 4, 6])))
+        lines.append(" ".join(line))
+        if n % 10 == 0:  # a partner one or two edits away
+            at = draw.randrange(len(lines[-1]) - 1)
+            lines.append(lines[-1][:at] + draw.choice(["", "#", "##"]) + lines[-1][at + 1 :])
+    lines = sorted(set(lines), key=lambda line: draw.random())
+    parent = list(range(len(lines)))
+
+    def root(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for a, one in enumerate(lines):
+        for b in range(a):
+            if line_dedup.within(one, lines[b], 2):
+                low, high = sorted((root(a), root(b)))
+                parent[high] = low
+    expected = [n for n in range(len(lines)) if root(n) != n]
+    assert 70 <= len(expected) < 600
+    table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert line_dedup.repeated_lines(table).first().repeated == expected
+    distinct = table.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("line"), "text")
+    assert line_dedup._candidates(distinct, 2).count() < len(lines) ** 2 / 15
+
+
 def test_pipeline_keeps_columns_and_shrinks(spark, docs):
     root = f"{data_root()}/sf0.001"
     assert corpus_pipeline.run(spark, root).columns == ["doc_id", "ids", "decoded"]
