@@ -1,8 +1,9 @@
 """Benchmark passages in training texts.
 
-The windows of the benchmark's words are hashed and sent to every executor; the
-windows of each text are looked up there, and hits are confirmed word by word.
-Words inside any confirmed window count as hit.
+The windows of the benchmark's words are hashed and sent to every executor, and the
+windows of each text are looked up there. Only keys, places and hashes take part in
+this, so a benchmark too large to be sent makes short rows move, never texts. Hits
+are then confirmed word by word in their text; words inside a confirmed window count.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.grams import to_all, windows, words
+from cohortlens.llm.grams import let, to_all, windows, words
 from cohortlens.llm.rows import read
 
+
 def _benchmark_windows(items: DataFrame, item: str, text: str, size: int) -> DataFrame:
     """``gram``, ``phrase`` (its words) and the ``items`` in which the window occurs."""
     split = items.select(F.col(item).cast("string").alias("item"), words(F.col(text)).alias("words"))
@@ -38,31 +40,27 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, key: str
     """
     known = _benchmark_windows(items, item, item_text, window).checkpoint()
     lengths = [r[0] for r in known.select(F.size("phrase")).distinct().collect()]  # at most ``window`` of them
-    split = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(text)).alias("content"), words(F.col(text)).alias("words"))
-    # A gram 0 at the place -1 stands for the text itself, so that one without hits keeps its row.
-    itself = F.struct(F.lit(-1).alias("first"), F.array(F.lit(0).cast("long")).alias("grams"))
-    grams = [F.struct(F.lit(0).alias("first"), windows(F.col("words"), n).alias("grams")) for n in lengths]
-    each = split.select("doc_id", "content", "words", F.size("words").cast("long").alias("n_words"),
-                        F.inline(F.array(itself, *grams))).select(
-        "doc_id", "content", "words", "n_words", "first", F.posexplode("grams").alias("place", "gram"))
-    empty = F.array().cast("array<string>")
-    known = known.unionByName(known.sparkSession.range(1).select(
-        F.lit(0).cast("long").alias("gram"), empty.alias("phrase"), empty.alias("items")))
-    at, length = F.col("first") + F.col("place"), F.size("phrase")
-    hits = each.join(to_all(known), "gram").where(
-        (at < 0) == (length == 0)).where((at < 0) | (F.slice("words", F.greatest(at, F.lit(0)) + 1, length) == F.col("phrase")))
-    spans = hits.groupBy("doc_id", "content", "n_words").agg(
-        F.count(F.when(at < 0, 1)).alias("copies"),
-        F.array_sort(F.collect_set(F.when(at >= 0, F.struct(at.alias("at"), (at + length).alias("end"))))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    row = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(text)).alias("content"), words(F.col(text)).alias("words"))
+    grams = [F.struct(F.lit(length).alias("length"), windows(F.col("words"), length).alias("grams")) for length in lengths or [window]]
+    each = row.select("doc_id", "content", F.inline(F.array(*grams))).select(
+        "doc_id", "content", "length", F.posexplode("grams").alias("at", "gram"))
+    found = each.join(to_all(known), "gram").where(F.size("phrase") == F.col("length"))
+    found = found.groupBy("doc_id", "content").agg(F.collect_set(F.struct("at", "phrase", "items")).alias("found"))
+    found = found.select(F.col("doc_id").alias("_hit_id"), F.col("content").alias("_hit_content"), "found").checkpoint()
+
+    same = F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.col("content") == F.col("_hit_content"))
+    stands = lambda hit: F.slice("words", hit["at"] + 1, F.size(hit["phrase"])) == hit["phrase"]
+    spans = row.join(to_all(found), same, "left").select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.coalesce(F.array_sort(F.filter("found", stands)), F.array().cast(found.schema["found"].dataType)).alias("hits"))
     covered = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
-        lambda so_far, span: F.struct(
-            (so_far["words"] + F.greatest(F.lit(0), span["end"] - F.greatest(so_far["end"], span["at"]))).alias("words"),
-            F.greatest(so_far["end"], span["end"]).alias("end")),
+        "hits", F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
+        lambda so_far, hit: let(hit["at"] + F.size(hit["phrase"]), lambda end: F.struct(
+            (so_far["words"] + F.greatest(F.lit(0), end - F.greatest(so_far["end"], hit["at"]))).alias("words"),
+            F.greatest(so_far["end"], end).alias("end"))),
         lambda total: total["words"].cast("long"))
-    return spans.select("doc_id", "n_words", covered.alias("n_hit"), "items",
-                        F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("col")
+    return spans.select("doc_id", "n_words", covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(
+        F.transform("hits", lambda hit: hit["items"])))).alias("items"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.radix_trie import RadixTrie
-from cohortlens.llm.rows import key_type, read, texts
+from cohortlens.llm.rows import key_type, one_of_each, read, texts
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Bytes of text a trie holds before finished parts are handed on.
@@ -111,9 +111,13 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows that stay, with all their columns."""
-    keep = owners(docs, key, text).select(F.col("keep_id").alias("_kept_key"))
-    return docs.join(keep, docs[key].eqNullSafe(keep["_kept_key"]), "left_semi")
+    """One row of each distinct text, with all its columns: the one that ``exact_duplicates``
+    keeps, or any of several with its key."""
+    bare = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), WHITE_SPACE.decode(), "")
+    digest = F.unhex(F.sha2(bare, 256))
+    docs = one_of_each(docs, key, digest)
+    keep = owners(docs, key, text).select(F.col("keep_id").alias("_kept_key"), F.col("digest").alias("_kept_digest"))
+    return docs.join(keep, docs[key].eqNullSafe(keep["_kept_key"]) & (digest == keep["_kept_digest"]), "left_semi")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Every run of three words of a text is looked up among those of known notices. Hits
 whose distance between place in the text and place in the notice is equal lie on one
 diagonal and vote for one copy of the notice; neighbouring diagonals (a word added or
-lost) are merged, and a copy counts once enough of the notice is there.
+lost) are merged. A copy counts once enough of the notice's words stand there in their
+order, and no other notice fits the same place better.
 """
 
 from __future__ import annotations
@@ -21,23 +22,42 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Usual notices: (label, text).
+#: Usual notices and the paragraphs of short licenses: (label, text).
 NOTICES = [
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is"
+               " distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
             " the following conditions are met"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+            " following disclaimer"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+            " products derived from this software without specific prior written permission"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
             " the Free Software Foundation"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published"
+             " by the Free Software Foundation"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
             " associated documentation files"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions"
+            " of the Software"),
+    ("mit", "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED"
+            " TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT"),
     ("mit", "Released under the MIT License"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 RUN = 3
+#: Words of a notice for each word that a copy may have more or fewer.
+WORDS_A_SHIFT = 10
 
 
 def _phrase_places(text: Column, split: Column, phrases: dict[str, str]) -> Column:
@@ -69,8 +89,9 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     """One row per input row: ``doc_id``, ``n_words``, ``places`` (at, label) of the
     phrases and ``copies`` (label, share, start) of the notices.
 
-    ``share`` is the part of the notice's word runs found on merged diagonals, at
-    least ``least``; diagonals up to ``drift`` words apart are merged. A null or
+    ``share`` is the part of the notice's words that stand in the text in their order, at
+    least ``least``; diagonals up to ``drift`` words apart are merged, fewer for short
+    notices. Of notices at one place those with the greatest share count. A null or
     empty text has neither; repeated rows repeat their result.
     """
     spark = docs.sparkSession
@@ -91,19 +112,34 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
         to_all(known), "gram").where((F.col("at") == 0) == (F.col("notice") == -1))
     row = ["doc_id", "content", "n_words", "places"]
     diagonals = hits.groupBy(*row, "notice", "label", "runs", (F.col("at") - 1 - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.collect_set("place").alias("found"))
+        F.count("*").alias("votes"), F.collect_set(F.struct("at", "place")).alias("found"))
     by_notice = Window.partitionBy("doc_id", "content", "notice").orderBy("diagonal")
-    fresh = (F.col("diagonal") - F.lag("diagonal").over(by_notice) <= drift)
+    shift = F.least(F.lit(drift), F.floor((F.col("runs") + RUN - 1) / WORDS_A_SHIFT))
+    fresh = (F.col("diagonal") - F.lag("diagonal").over(by_notice) <= shift)
     merged = diagonals.withColumn("fresh", F.when(fresh, 0).otherwise(1)).withColumn(
         "copy", F.sum("fresh").over(by_notice)).groupBy(*row, "notice", "label", "runs", "copy").agg(
         F.sum("votes").alias("votes"), F.min("diagonal").alias("start"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("present"))
-    share = F.col("present") / F.col("runs")
-    return merged.groupBy(*row).agg(
+        F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    # Runs in the order of the text count while their places in the notice rise with them;
+    # each adds those of its words that the run before it lacks.
+    present = F.aggregate(
+        "found", F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
+        lambda so_far, run: F.when(run["place"] + RUN > so_far["end"], F.struct(
+            (so_far["words"] + run["place"] + RUN - F.greatest(so_far["end"], run["place"])).alias("words"),
+            (run["place"] + RUN).alias("end"))).otherwise(so_far),
+        lambda total: total["words"])
+    size = F.col("runs") + RUN - 1
+    copies = merged.groupBy(*row).agg(
         F.max(F.when(F.col("notice") == -1, F.col("votes"))).alias("rows"),
-        F.array_sort(F.collect_list(F.when((F.col("notice") >= 0) & (share >= least), F.struct(
-            "label", share.alias("share"), F.greatest("start", F.lit(0)).alias("start"))))).alias("copies")
-    ).select("doc_id", "n_words", "places", "copies", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("col")
+        F.array_sort(F.collect_list(F.when((F.col("notice") >= 0) & (present / size >= least), F.struct(
+            "label", (present / size).alias("share"), F.greatest("start", F.lit(0)).alias("start"),
+            (F.col("start") + size).alias("end"))))).alias("all"))
+    better = lambda one, other: (other["share"] > one["share"]) & (other["start"] < one["end"]) & (one["start"] < other["end"])
+    best = F.filter("all", lambda one: ~F.exists("all", lambda other: better(one, other)))
+    return copies.select(
+        "doc_id", "n_words", "places", F.transform(best, lambda c: F.struct(
+            c["label"].alias("label"), c["share"].alias("share"), c["start"].alias("start"))).alias("copies"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("col")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,17 @@ partner may have, the few places where a segment can have moved. Pairs that meet
 confirmed by bit-parallel edit distance.
 
 Many lines made from one template share a segment without being alike. They all meet
-the first line that has it, and each other only through pairs of characters that
-this first line lacks (see ``marks``). Only lines that differ from it in one place by three
-characters or so have too few of them, and still meet all others of the template.
+the first line that has it, and each other only through pieces that are rare among them
+(see ``marks``). Only lines that leave the template in one place, by three characters or
+so, have too few of these, and still meet all others.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import lru_cache
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +36,10 @@ LONG_LINE = 30
 LEAST_LENGTH = 12
 #: Lines with a segment in common that are all compared with each other.
 FEW = 8
+#: Beyond, lines are told apart by pieces of these sizes, rare ones among so many samples first.
+PIECES, SAMPLES = (2, 5), 8
+#: Lines described and pairs compared by one task: rows are small, but not the work they make.
+TASK_LINES, TASK_PAIRS = 2_000, 20_000
 #: Characters compared at once where lines may be equal.
 BLOCK = 32
 
@@ -81,24 +89,43 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(reach[edits] >> (len(b) - len(a) + edits) & 1)
 
 
-def marks(line: str, first: str, edits: int) -> list[str]:
-    """Pairs of neighbouring characters that tell the line from others like ``first``.
+def _pieces(line: str, places: int) -> dict[str, list[int]]:
+    """Every run of characters of the sizes ``PIECES`` and where it first stands, up to so many times."""
+    found: dict[str, list[int]] = {}
+    for size in PIECES:
+        for at in range(len(line) - size + 1):
+            known = found.setdefault(line[at : at + size], [])
+            if len(known) < places:
+                known.append(at)
+    return found
+
+
+@lru_cache(2)
+def _commonness(samples: tuple[str, ...]) -> Counter:
+    """How many samples have each piece, kept while lines of one segment follow each other."""
+    return Counter(piece for sample in samples for piece in _pieces(sample, 0))
 
-    Pairs are taken in a fixed order, those that ``first`` lacks before all others, until
-    more than ``edits`` of their places don't overlap. As many edits can't remove them
-    all, so two lines within ``edits`` of each other have a mark in common.
+
+def marks(line: str, samples: list[str], edits: int) -> list[str]:
+    """Pieces of a line that tell it from others with the same segment.
+
+    Pieces are taken in an order that is the same for all these lines, from those that the
+    fewest ``samples`` of them have, until more than ``edits`` of their places don't
+    overlap. As many edits can't change them all, so two lines within ``edits`` of
+    each other have a mark in common.
     """
-    places, known = {}, {first[at : at + 2] for at in range(len(first) - 1)}
-    for at in range(len(line) - 1):
-        places.setdefault(line[at : at + 2], []).append(at)
+    places, common = _pieces(line, 2 * edits + 3), _commonness(tuple(samples))
+    levels: list[list[str]] = [[] for _ in range(len(samples) + 1)]
+    for piece in places:
+        levels[common[piece]].append(piece)
     found, taken = [], []
-    for pair in sorted(places, key=lambda pair: (pair in known, pair)):
-        found.append(pair)
-        taken = sorted(taken + places[pair][: 2 * edits + 3])
-        apart, last = 0, -2
-        for at in taken:
-            if at >= last + 2:
-                apart, last = apart + 1, at
+    for piece in chain.from_iterable(sorted(level, key=lambda piece: (-len(piece), piece)) for level in levels):
+        found.append(piece)
+        taken += [(at + len(piece), at) for at in places[piece]]
+        apart = last = 0
+        for end, at in sorted(taken):
+            if at >= last:
+                apart, last = apart + 1, end
         if apart > edits:
             break
     return found
@@ -141,34 +168,42 @@ def _pair(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _told(rows: DataFrame, distinct: DataFrame, columns: list[str]) -> DataFrame:
+def _told(rows: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
     """``rows`` with the text of the lines in ``columns``, as ``text_`` and the column's name."""
-    rows = rows.checkpoint()
-    wanted = to_all(rows.select(F.explode(F.array(*columns)).alias("line")).distinct().checkpoint())
-    texts = distinct.join(wanted, "line").checkpoint()
     for name in columns:
         rows = rows.join(texts.select(F.col("line").alias(name), F.col("text").alias(f"text_{name}")), name)
     return rows
 
 
-def _candidates(distinct: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` of lines that may be within ``edits`` of each other, or are joined by
-    others that may."""
+def _meetings(distinct: DataFrame, edits: int) -> DataFrame:
+    """The ``key`` of every segment that several lines share, with each ``line``, whether it is
+    its ``own`` segment, the number of ``owners`` and the ``first`` of them."""
     firsts = _segment_keys(distinct, edits, False).groupBy("key").agg(
         F.min("line").alias("first"), F.count("*").alias("owners"))
-    met = _segment_keys(distinct, edits, True).join(firsts, "key").where(
-        "owners > 1 or line <> first").distinct().checkpoint()
+    return _segment_keys(distinct, edits, True).join(firsts, "key").where("owners > 1 or line <> first").distinct()
+
+
+def _candidates(met: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of lines that may be within ``edits`` of each other; together they join
+    all lines that are."""
     pairs = met.where("line <> first").select(*_pair("line", "first"))
     few = met.where(F.col("owners").between(2, FEW))
     pairs = pairs.unionByName(few.where("own").select("key", F.col("line").alias("owner")).join(
         few, "key").where("line <> owner").select(*_pair("line", "owner")))
 
     # Lines near the first one are joined through it, so only others look for partners.
-    described = F.udf(lambda line, first: (within(line, first, allowed(min(len(line), len(first)), edits)),
-                                           marks(line, first, edits)), "near boolean, marks array<string>", useArrow=True)
-    many = _told(met.where(F.col("owners") > FEW), distinct, ["line", "first"]).select(
-        "key", "line", "own", described("text_line", "text_first").alias("as_first")).select(
-        "key", "line", "own", "as_first.near", F.explode("as_first.marks").alias("mark")).checkpoint()
+    many = met.where(F.col("owners") > FEW)
+    tasks = many.count() // TASK_LINES + 1
+    some = [F.min(F.when(F.pmod("line", F.lit(SAMPLES)) == n, F.col("line"))) for n in range(SAMPLES)]
+    samples = many.where("own").groupBy("key").agg(F.array(*some).alias("some")).select("key", F.explode("some").alias("line"))
+    samples = _told(samples.where("line is not null"), texts, "line").groupBy("key").agg(
+        F.sort_array(F.collect_list("text_line")).alias("samples"))
+    near = F.udf(lambda line, first: within(line, first, allowed(min(len(line), len(first)), edits)), "boolean", useArrow=True)
+    marked = F.udf(lambda line, samples: marks(line, samples, edits), "array<string>", useArrow=True)
+    many = _told(many, texts, "line", "first").join(samples, "key").repartitionByRange(
+        tasks, "key", "line").sortWithinPartitions("key").select(
+        "key", "line", "own", near("text_line", "text_first").alias("near"),
+        F.explode(marked("text_line", "samples")).alias("mark")).checkpoint()
     others = many.select("key", "mark", F.col("line").alias("other"), F.col("own").alias("other_own"))
     return pairs.unionByName(many.where("not near").join(others, ["key", "mark"]).where(
         "line <> other and (own or other_own)").select(*_pair("line", "other"))).distinct()
@@ -186,8 +221,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
                         F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("number", "text"))
     lines = lines.withColumn("line", F.when(F.col("text").rlike(r"\S"), F.xxhash64("text")))
     distinct = lines.where(F.col("line").isNotNull() & (F.length("text") >= LEAST_LENGTH)).select("line", "text").distinct()
+    met = _meetings(distinct, edits).checkpoint()
+    wanted = to_all(met.select(F.explode(F.array("line", "first")).alias("line")).distinct().checkpoint())
+    texts = lines.select("line", "text").join(wanted, "line").distinct().checkpoint()
     near = F.udf(lambda a, b: within(a, b, allowed(min(len(a), len(b)), edits)), "boolean", useArrow=True)
-    links = _told(_candidates(distinct, edits), distinct, ["a", "b"]).where(near("text_a", "text_b")).select("a", "b")
+    pairs = _candidates(met, texts, edits).checkpoint()
+    pairs = pairs.repartition(pairs.count() // TASK_PAIRS + 1)
+    links = _told(pairs, texts, "a", "b").where(near("text_a", "text_b")).select("a", "b")
     component = connected_components(links).withColumnRenamed("node", "line")
     placed = lines.drop("text").join(component, "line", "left").withColumn("class", F.coalesce("component", "line")).checkpoint()
     place = F.struct("doc_id", "number")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components, held
 from cohortlens.llm.grams import to_all
-from cohortlens.llm.rows import key_type, read, texts
+from cohortlens.llm.rows import key_type, one_of_each, read, texts
 from cohortlens.llm.shingles import MANTISSA_BITS, Powers, registers, shingle_set
 
 #: Registers a band: four of two bytes are one 64-bit key.
@@ -254,7 +254,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The first document of each group of near duplicates, with all its columns."""
+    """The first document of each group of near duplicates, with all its columns. A key with
+    several texts stays with each of them once."""
+    docs = one_of_each(docs, key, F.col(text))
     dropped = near_duplicates(docs, key, text, **options).where("not kept").select(F.col("doc_id").alias("_dropped_key"))
     return docs.join(dropped, docs[key] == dropped["_dropped_key"], "left_anti")
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ROWS = 1000
@@ -40,6 +40,17 @@ def tables(rows: Iterable[tuple], schema: pa.Schema, size: int = BATCH_ROWS) ->
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
+def one_of_each(docs: DataFrame, key: str, content: Column) -> DataFrame:
+    """The rows without those that repeat both key and content of another. Keys are seldom
+    repeated, and only rows of those that are move."""
+    again = docs.groupBy(F.col(key).alias("_again")).count().where("count > 1").select("_again").checkpoint()
+    if again.isEmpty():
+        return docs
+    same = docs[key].eqNullSafe(again["_again"])
+    repeated = docs.join(again, same, "left_semi").withColumn("_content", content).dropDuplicates([key, "_content"])
+    return docs.join(again, same, "left_anti").unionByName(repeated.drop("_content"))
+
+
 def arrow_type(docs: DataFrame, column: str) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
     return to_arrow_type(docs.schema[column].dataType)

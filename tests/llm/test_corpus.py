@@ -78,6 +78,15 @@ def test_exact_duplicates(docs, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
+def test_repeated_rows_and_keys_leave_one_row_a_text(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "a b\tcd"), (2, "x y"), (3, "x y"), (3, "z q"), (None, "x  y"), (None, None), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = sorted(((r.doc_id, (r.text or "").translate({32: None, 9: None})) for r in exact_dedup.drop_exact_duplicates(table).collect()), key=repr)
+    assert kept[:2] == [(1, "abcd"), (3, "zq")] and [text for _, text in kept[2:]] == ["", "xy"]
+    kept = near_dedup.drop_near_duplicates(table.where("doc_id is not null and text not like '%\t%'")).collect()
+    assert sorted(map(tuple, kept)) == [(1, "a b c d"), (2, "x y")]  # one text of document 3 is a copy
+
+
 def test_components(spark):
     edges = [(n, n + 1) for n in range(1, 40)] + [(60, 50), (50, 70), (80, 80)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -215,6 +224,21 @@ def test_licenses(docs, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("It was released under the bridge. Under the MIT umbrella we stood.", set()),
+    ("You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the"
+     " Free Software Foundation; either version 3", {"lgpl"}),
+    ("Here you can redistribute it and or modify it under the terms of the GNU General Public License as published by the"
+     " Free Software Foundation", {"gpl"}),
+    ('The software is provided "as is", without any warranty of any kind, express or implied, including but not limited to the'
+     " warranties of merchantability, fitness for a particular purpose and noninfringement.", {"mit"}),
+    ("Public License General GNU the of terms the under it modify or and it redistribute can you", set()),
+])
+def test_license_notices_word_by_word(spark, text, labels):
+    found = licenses.find_licenses(spark.createDataFrame([(1, f"Some words before. {text} And after.")], "doc_id long, text string"))
+    assert {c.label for c in found.first().copies} == labels
+
+
 def test_quality_on_held_out_documents(spark):
     root = f"{data_root()}/sf0.01"
     labels = spark.read.parquet(f"{root}/labels.parquet")
@@ -335,7 +359,7 @@ def test_lines_of_one_template(spark):
     table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
     assert line_dedup.repeated_lines(table).first().repeated == expected
     distinct = table.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("line"), "text")
-    assert line_dedup._candidates(distinct, 2).count() < len(lines) ** 2 / 15
+    assert line_dedup._candidates(line_dedup._meetings(distinct, 2), distinct, 2).count() < len(lines) ** 2 / 15
 
 
 def test_pipeline_keeps_columns_and_shrinks(spark, docs):
@@ -343,3 +367,12 @@ def test_pipeline_keeps_columns_and_shrinks(spark, docs):
     assert corpus_pipeline.run(spark, root).columns == ["doc_id", "ids", "decoded"]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, root).columns == docs.columns
+    # Copies, a near copy and a benchmark passage, made up for the test, leave with their stages.
+    left = docs.unionByName(docs.limit(5))
+    for drop in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        fewer = drop(spark, left, root).checkpoint()
+        assert 0 < fewer.count() < left.count()
+        left = fewer
+    item = spark.read.parquet(f"{root}/benchmark.parquet").where("length(text) > 200").first().text
+    leak = left.limit(1).withColumn("doc_id", F.lit(999)).withColumn("text", F.lit(f"So it says: {item}"))
+    assert corpus_pipeline.drop_benchmark_passages(spark, left.unionByName(leak), root).count() == left.count()
