@@ -89,7 +89,7 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     """One row per input row: ``doc_id``, ``n_words``, ``places`` (at, label) of the
     phrases and ``copies`` (label, share, start) of the notices.
 
-    ``share`` is the part of the notice's words that stand in the text in their order, at
+    ``share`` is the part of the notice's word runs that stand in the text in their order, at
     least ``least``; diagonals up to ``drift`` words apart are merged, fewer for short
     notices. Of notices at one place those with the greatest share count. A null or
     empty text has neither; repeated rows repeat their result.
@@ -120,20 +120,18 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
         "copy", F.sum("fresh").over(by_notice)).groupBy(*row, "notice", "label", "runs", "copy").agg(
         F.sum("votes").alias("votes"), F.min("diagonal").alias("start"),
         F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
-    # Runs in the order of the text count while their places in the notice rise with them;
-    # each adds those of its words that the run before it lacks.
-    present = F.aggregate(
-        "found", F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
-        lambda so_far, run: F.when(run["place"] + RUN > so_far["end"], F.struct(
-            (so_far["words"] + run["place"] + RUN - F.greatest(so_far["end"], run["place"])).alias("words"),
-            (run["place"] + RUN).alias("end"))).otherwise(so_far),
-        lambda total: total["words"])
-    size = F.col("runs") + RUN - 1
+    # Runs count in the order of the text while their places in the notice rise with them.
+    in_order = F.aggregate(
+        "found", F.struct(F.lit(0).alias("runs"), F.lit(-1).alias("last")),
+        lambda so_far, run: F.when(run["place"] > so_far["last"], F.struct(
+            (so_far["runs"] + 1).alias("runs"), run["place"].alias("last"))).otherwise(so_far),
+        lambda total: total["runs"])
+    share = in_order / F.col("runs")
     copies = merged.groupBy(*row).agg(
         F.max(F.when(F.col("notice") == -1, F.col("votes"))).alias("rows"),
-        F.array_sort(F.collect_list(F.when((F.col("notice") >= 0) & (present / size >= least), F.struct(
-            "label", (present / size).alias("share"), F.greatest("start", F.lit(0)).alias("start"),
-            (F.col("start") + size).alias("end"))))).alias("all"))
+        F.array_sort(F.collect_list(F.when((F.col("notice") >= 0) & (share >= least), F.struct(
+            "label", share.alias("share"), F.greatest("start", F.lit(0)).alias("start"),
+            (F.col("start") + F.col("runs")).alias("end"))))).alias("all"))
     better = lambda one, other: (other["share"] > one["share"]) & (other["start"] < one["end"]) & (one["start"] < other["end"])
     best = F.filter("all", lambda one: ~F.exists("all", lambda other: better(one, other)))
     return copies.select(
