@@ -40,7 +40,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, key: str
     """
     known = _benchmark_windows(items, item, item_text, window).checkpoint()
     lengths = [r[0] for r in known.select(F.size("phrase")).distinct().collect()]  # at most ``window`` of them
-    row = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(text)).alias("content"), words(F.col(text)).alias("words"))
+    body = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(text)).alias("content"), F.col(text).alias("text"))
+    row = body.withColumn("words", words(F.col("text")))
     grams = [F.struct(F.lit(length).alias("length"), windows(F.col("words"), length).alias("grams")) for length in lengths or [window]]
     each = row.select("doc_id", "content", F.inline(F.array(*grams))).select(
         "doc_id", "content", "length", F.posexplode("grams").alias("at", "gram"))
@@ -50,7 +51,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, key: str
 
     same = F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.col("content") == F.col("_hit_content"))
     stands = lambda hit: F.slice("words", hit["at"] + 1, F.size(hit["phrase"])) == hit["phrase"]
-    spans = row.join(to_all(found), same, "left").select(
+    # A hit is a phrase of some hundred bytes.
+    spans = body.join(to_all(found, 10 * F.size("found")), same, "left").withColumn("words", words(F.col("text"))).select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.coalesce(F.array_sort(F.filter("found", stands)), F.array().cast(found.schema["found"].dataType)).alias("hits"))
     covered = F.aggregate(

@@ -50,6 +50,8 @@ def windows(of: Column, size: int) -> Column:
     return let(of, lambda w: F.slice(hashed(w), 1, F.greatest(F.size(w) - (size - 1), F.lit(0))))
 
 
-def to_all(table: DataFrame) -> DataFrame:
-    """A computed (checkpointed) table, broadcast when its rows are few enough."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def to_all(table: DataFrame, parts: Column | None = None) -> DataFrame:
+    """A computed (checkpointed) table, broadcast when its rows are few enough. Rows that hold
+    lists count as many as ``parts`` says."""
+    rows = table.count() if parts is None else table.agg(F.coalesce(F.sum(parts), F.lit(0))).first()[0]
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
