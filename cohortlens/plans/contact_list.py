@@ -112,3 +112,26 @@ def contact_list_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
                .distinct())
     return (_listed(spark, data_dir, latest_snapshot(spark, data_dir)).join(members, "org_key", "left")
             .select("org_key", "org_name", "sector", "group_key", "group_name", "member_name"))
+
+
+def group_member_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organisation behind each group member, found by any name it ever bore (ignoring case
+    and white space), with its latest segment and sector.
+
+    Names are counted before members meet them, so a name that many organisations share
+    stays one row, and such a member is ambiguous.
+    """
+    orgs = load_keyed(spark, data_dir, "organisation")
+    name = X.collapse_spaces
+    named = orgs.select(name("org_name").alias("_name"), "org_key").groupBy("_name").agg(
+        F.count_distinct("org_key").alias("candidates"), F.min("org_key").alias("member_key"))
+    latest = orgs.groupBy(F.col("org_key").alias("member_key")).agg(
+        F.max_by(F.struct("segment", "sector"), F.struct("snapshot_date", "loaded_at")).alias("_latest"))
+    members = contact_list_group_members(spark, data_dir).where(F.col("member_name").isNotNull())
+    found = (members.withColumn("_name", name("member_name")).join(named, "_name", "left")
+             .withColumn("member_key", F.when(F.col("candidates") == 1, F.col("member_key")))
+             .join(latest, "member_key", "left"))
+    return found.select(
+        "org_key", "group_key", "group_name", "member_name", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates").isNull(), "none").when(F.col("candidates") == 1, "unique").otherwise("ambiguous").alias("match"),
+        "member_key", F.col("_latest.segment").alias("member_segment"), F.col("_latest.sector").alias("member_sector"))

@@ -20,7 +20,13 @@ ENTITIES = {"organisation": "org_key", "action": "action_id", "outcome": "outcom
             "objective": "objective_id", "fund": "fund_id"}
 
 
-def _next_of(dates: list[dt.date]) -> Column:
+def snapshots_of(rows: DataFrame) -> list[dt.date]:
+    """The snapshot dates of a table: one a month, whatever its size."""
+    dates = rows.where(F.col("snapshot_date").isNotNull()).select("snapshot_date").distinct().collect()
+    return sorted(row[0] for row in dates)
+
+
+def next_snapshot(dates: list[dt.date]) -> Column:
     """The snapshot after the row's; null at the last."""
     pairs = [F.lit(d) for pair in zip(dates, dates[1:]) for d in pair]
     return F.try_element_at(F.create_map(*pairs), "snapshot_date") if pairs else F.lit(None).cast("date")
@@ -37,11 +43,10 @@ def snapshot_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, firsts = [], {}
     for table, entity in ENTITIES.items():
         rows = load_keyed(spark, data_dir, table).where(F.col("snapshot_date").isNotNull())
-        # One date a month, whatever the size of the table.
-        dates = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
+        dates = snapshots_of(rows)
         firsts[table] = dates[0] if dates else None
         tables.append(rows.select(F.lit(table).alias("source_table"), F.col(entity).cast("string").alias("entity"),
-                                  "org_key", "snapshot_date", _next_of(dates).alias("_next")))
+                                  "org_key", "snapshot_date", next_snapshot(dates).alias("_next")))
     now = F.struct("snapshot_date", F.col("org_key").alias("owner"), F.lit(1).alias("here"))
     later = F.struct(F.col("_next").alias("snapshot_date"), F.lit(None).cast("string").alias("owner"), F.lit(0).alias("here"))
     marks = union_all(tables).select("source_table", "entity", F.explode(F.array(now, later)).alias("_m")).select(

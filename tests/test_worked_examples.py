@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from cohortlens.functions import exprs as X
-from cohortlens.plans import contact_list, engagement, load_check, status, survey
+from cohortlens.plans import contact_list, engagement, load_check, outcomes, status, survey, survey_reports
 from cohortlens.sources.tables import SCHEMAS, load
 from tests.test_histories import save
 
@@ -191,3 +191,49 @@ def test_contact_response_rate(spark, tables):
     assert load(spark, folder, "survey_response").count() == 4
     assert result(survey.contact_response_rate(spark, folder), "contact_key", "total_responses", "invites_count",
                   "response_rate") == [("C1", 1, 2, 0.5), ("C2", 0, 1, 0.0)]
+
+
+def test_outcome_revisions_of_a_moved_outcome(spark, tables):
+    jan, feb = dt.date(2021, 1, 2), dt.date(2021, 2, 2)
+
+    def outcome(number, date, amount, approved=dt.date(2020, 8, 1)):
+        return {"outcome_id": number, "org_key": "a", "snapshot_date": date, "stage": "Deal", "status": "Complete",
+                "approval_date": approved, "amount": None if amount is None else Decimal(amount)}
+
+    folder = tables(outcome=[
+        outcome(1, jan, 5), outcome(1, feb, 7), outcome(2, jan, None), outcome(2, feb, 0), outcome(3, jan, 4), outcome(3, jan, 4),
+        outcome(3, feb, 4, dt.date(2020, 6, 30)), outcome(4, feb, None), outcome(5, jan, None), outcome(5, feb, None)])
+    assert result(outcomes.outcome_revisions(spark, folder)) == [
+        (2020, jan, 0, 0, None, None, None, None), (2020, feb, 1, 4, 1, 0, 0, 4),
+        (2021, jan, 4, 9, None, None, None, None), (2021, feb, 4, 7, 1, 1, 2, -2)]
+
+
+def test_latest_service_before_an_outcome(spark, tables):
+    approved, s = dt.date(2021, 3, 10), X.POST
+    deal = {"org_key": "a", "snapshot_date": s, "stage": "Deal", "status": "Complete", "approval_date": approved}
+    day = lambda back: approved - dt.timedelta(back)
+    folder = tables(
+        outcome=[{**deal, "outcome_id": 1}, {**deal, "outcome_id": 2}, {**deal, "outcome_id": 3, "org_key": "b"}],
+        action=[act(n, k, s, service_type=t, start_date=d) for n, (k, t, d) in enumerate([
+            ("A", "Visit", day(30)), ("a", "Visit", day(90)), ("a", "Visit", approved), ("a", "Late", approved),
+            ("a", "Old", day(366)), ("a", "Year", day(365)), ("b", "Old", day(500))])])
+    assert result(outcomes.services_before_outcomes(spark, folder)) == sorted([
+        ("Deal", "Visit", 2, 1, 2 / 3, 30.0), ("Deal", "Year", 2, 1, 2 / 3, 365.0), ("Deal", None, 1, 1, 1 / 3, None)], key=repr)
+
+
+def test_response_propensity(spark, sf001):
+    rows = survey_reports.response_propensity(spark, sf001).collect()
+    off = lambda guess: sum((guess(r) - r.responded) ** 2 for r in rows) / len(rows)
+    assert rows and all(0 <= r.probability <= 1 for r in rows) and len({r.contact_key for r in rows}) == len(rows)
+    assert off(lambda r: r.probability) <= 1.02 * off(lambda r: (r.earlier_responses + 1) / (r.earlier_invites + 2))
+
+
+def test_response_propensity_ignores_the_latest_wave(spark, sf001, tables):
+    folder = tables()
+    whole = {r.contact_key: r.probability for r in survey_reports.response_propensity(spark, sf001).collect()}
+    source = f"{folder}/without"
+    load(spark, sf001, "survey_invite").write.parquet(f"{source}/survey_invite.parquet")
+    load(spark, sf001, "survey_response").where("wave_year <> 'wave 3 - 2021'").write.parquet(f"{source}/survey_response.parquet")
+    without = {r.contact_key: r.probability for r in survey_reports.response_propensity(spark, source).collect()}
+    assert without == whole
+    assert survey_reports.response_propensity(spark, folder).count() == 0
