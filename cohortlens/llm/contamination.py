@@ -2,8 +2,8 @@
 
 The windows of the benchmark's words are hashed and sent to every executor, and the
 windows of each text are looked up there. Only keys, places and hashes take part in
-this, so a benchmark too large to be sent makes short rows move, never texts. Hits
-are then confirmed word by word in their text; words inside a confirmed window count.
+this, so a benchmark too large to be sent makes short rows move. Each text then meets its own
+hits, which are confirmed word by word; words inside a confirmed window count.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, key: str
 
     same = F.col("doc_id").eqNullSafe(F.col("_hit_id")) & (F.col("content") == F.col("_hit_content"))
     stands = lambda hit: F.slice("words", hit["at"] + 1, F.size(hit["phrase"])) == hit["phrase"]
-    # A hit is a phrase of some hundred bytes.
-    spans = body.join(to_all(found, 10 * F.size("found")), same, "left").withColumn("words", words(F.col("text"))).select(
+    # Hits grow with the texts, so both are dealt by document, once, at any size.
+    spans = body.join(found, same, "left").withColumn("words", words(F.col("text"))).select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.coalesce(F.array_sort(F.filter("found", stands)), F.array().cast(found.schema["found"].dataType)).alias("hits"))
     covered = F.aggregate(
