@@ -162,19 +162,31 @@ def _rarest(sets: DataFrame, threshold: int) -> DataFrame:
         rarest, f"node {key_type(sets, 'node')}, size long, place long, shingle long")
 
 
+def _meeting(rarest: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of sets, the smaller one as ``a``, with each of their rarest shingles in common.
+
+    All that two similar sets share follows their first common shingle. This is a larger
+    part of the smaller set than of the other, so its shingles beyond that place stay out.
+    Texts that fill in one template without being similar differ in all that are left, and
+    do not meet.
+    """
+    smaller, larger = (rarest.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in rarest.columns if c != "shingle"))
+                       for side in ("a", "b"))
+    smaller = smaller.where((F.col("size_a") - F.col("place_a")) * (100 + threshold) >= 2 * threshold * F.col("size_a"))
+    return smaller.join(larger, "shingle").where("size_a < size_b or size_a = size_b and node_a < node_b")
+
+
 def _sharing_rare(sets: DataFrame, component: DataFrame, threshold: int) -> DataFrame:
     """All pairs (a, b) from different components whose sets may be similar: they share
     one of their rarest shingles, and enough shingles follow it in both."""
     rows = held(_rarest(sets, threshold).join(component, "node"))
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = held(rows.join(mixed.select("shingle"), "shingle"))
-    one, other = (rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "place", "component")))
-                  for side in ("a", "b"))
     follow = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    return one.join(other, "shingle").where(
-        (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    return _meeting(rows, threshold).where(
+        (F.col("component_a") != F.col("component_b"))
         & (follow * (100 + threshold) >= threshold * (F.col("size_a") + F.col("size_b")))
-    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    ).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def similar_pairs(sketches: DataFrame, sets_of, bands: int, threshold: int) -> DataFrame:

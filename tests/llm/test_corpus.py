@@ -163,6 +163,33 @@ def test_similar_pairs_with_one_common_band_and_no_main_group(spark):
     assert found == component and len(set(component)) == 60
 
 
+def _packed_sets(spark, sets):
+    return spark.createDataFrame([(n, np.array(sorted(s), np.uint64).tobytes()) for n, s in enumerate(sets)],
+                                 "node long, shingles binary").checkpoint()
+
+
+def test_texts_of_one_template_do_not_all_meet(spark):
+    draw = random.Random(11)
+    template = [draw.getrandbits(64) for _ in range(85)]
+    own = lambda count: [draw.getrandbits(64) for _ in range(count)]
+    sets = [{*template, *own(15)} for _ in range(300)]
+    sets += [{*sorted(sets[n])[:95], *own(5)} for n in range(5)]
+    met = near_dedup._meeting(near_dedup._rarest(_packed_sets(spark, sets), 80), 80).select("node_a", "node_b").distinct()
+    assert met.count() < 3 * len(sets)
+
+
+def test_rarest_shingles_find_all_similar_sets(spark):
+    draw = random.Random(12)
+    common = [draw.getrandbits(64) for _ in range(60)]
+    sets = [{*draw.sample(common, draw.randint(35, 60)), *(draw.getrandbits(64) for _ in range(draw.randint(0, 9)))}
+            for _ in range(150)] + [{1}, {1, 2}, {2}]
+    alone = spark.range(len(sets)).select(F.col("id").alias("node"), F.col("id").alias("component"))
+    found = {tuple(r) for r in near_dedup._sharing_rare(_packed_sets(spark, sets), alone, 80).collect()}
+    similar = {(a, b) for b in range(len(sets)) for a in range(b)
+               if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(similar) > 100 and similar <= found
+
+
 def test_pairs_at_the_threshold_pass_the_estimate(spark):
     agree = np.arange(81)
     registers = [np.where(np.arange(80) < n, 7, 9).astype("<u2").tobytes() for n in agree]
