@@ -1,9 +1,9 @@
-"""Byte-pair encoding through a table of distinct words, and decoding by pieces.
+"""Byte-pair encoding through tables of distinct words, and decoding by pieces.
 
-Texts are split into words, and each distinct word of the corpus is encoded once.
-The ids of the most used words go to every task; those of the others are joined to the
-texts that hold them. Each text then puts them at every position where the word stands.
-Decoding looks each id up among the vocabulary's pieces.
+A text is split into words; each distinct word is encoded once for as long as a
+task's table holds it, and its ids are put at every position where the word stands.
+One table for all tasks would encode less, but texts would have to move to meet the
+ids of their rare words. Decoding looks each id up among the vocabulary's pieces.
 Ids travel packed: four bytes each, little-endian.
 """
 
@@ -12,8 +12,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +25,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: across the blank before a word, so these words can be encoded on their own.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Most words whose ids are sent to every task.
+#: Words a task's table holds before it starts anew.
 TABLE_WORDS = 400_000
 
 
@@ -58,88 +56,36 @@ def pieces(vocabulary: str) -> list[bytes]:
     return [table.get(i, b"") for i in range(max(table) + 1)]
 
 
-def _splitter(tokenizer):
-    """Cuts a text into words that can be encoded on their own."""
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    around = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-
-    def words(value: str) -> list[str]:
-        if around and any(s in value for s in special):
-            return [w for part in around.split(value)
-                    for w in ([part] if part in special else WORD.findall(part))]
-        return WORD.findall(value)
-
-    return words
-
-
-def word_table(rows: DataFrame, vocabulary: str) -> DataFrame:
-    """``word``, ``ids`` (packed) and ``uses`` of each distinct word of the texts,
-    each encoded once."""
-
-    def count(batches):
-        words = _splitter(_tokenizer(vocabulary))
-        for batch in batches:
-            uses = Counter(chain.from_iterable(words(value or "") for value in batch.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())],
-                                             ["word", "uses"])
-
-    def encode(batches):
-        tokenizer = _tokenizer(vocabulary)
-        for batch in batches:
-            got = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(each.ids, "<u4").tobytes() for each in got], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, batch.column(1)], ["word", "ids", "uses"])
-
-    counted = rows.mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    return counted.mapInArrow(encode, "word string, ids binary, uses long").checkpoint()
-
-
-def _common(table: DataFrame) -> dict[str, bytes]:
-    """The most used words, at most ``TABLE_WORDS`` of them, with their ids."""
-    level = F.floor(4 * F.log2("uses"))
-    held, least = 0, None
-    for row in table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        held += row["count"]
-        if held > TABLE_WORDS:
-            break
-        least = row["level"]
-    found = table.where(level >= F.lit(least)).select("word", "ids").toArrow()
-    return dict(zip(found["word"].to_pylist(), found["ids"].to_pylist()))
-
-
 def encode_texts(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (packed) of every row, as the vocabulary's own encoder
-    gives them without added special tokens. A null text counts as an empty one; rows
-    that repeat a key or a text each get their ids."""
+    gives them without added special tokens. A null text counts as an empty one."""
     vocabulary = _vocabulary(vocabulary_file)
-    rows = texts(docs, key, text)
-    table = word_table(rows, vocabulary)
-    common = docs.sparkSession.sparkContext.broadcast(_common(table))
-
-    def rare(batches):
-        words = _splitter(_tokenizer(vocabulary))
-        for batch in batches:
-            found = [list(set(words(value)).difference(common.value)) for value in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))),
-                 pa.array(chain.from_iterable(found), pa.string())], ["digest", "word"])
 
     def encode(batches):
-        words = _splitter(_tokenizer(vocabulary))
+        tokenizer = _tokenizer(vocabulary)
+        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        around = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        table: dict[str, bytes] = {}
+
+        def words(value: str) -> list[str]:
+            if around and any(s in value for s in special):
+                return [w for part in around.split(value)
+                        for w in ([part] if part in special else WORD.findall(part))]
+            return WORD.findall(value)
+
         for batch in batches:
-            ids = []
-            for value, own in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                own = {each["word"]: each["ids"] for each in own or ()}
-                ids.append(b"".join([common.value.get(w) or own[w] for w in words(value or "")]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    digest = F.unhex(F.md5(F.col("text").cast("binary")))
-    uses = rows.where("text is not null").select(digest.alias("digest"), "text").mapInArrow(
-        rare, "digest binary, word string")
-    own = uses.join(table.select("word", "ids"), "word").groupBy("digest").agg(
-        F.collect_set(F.struct("word", "ids")).alias("own"))
-    return rows.withColumn("digest", digest).join(own, "digest", "left").select("doc_id", "text", "own").mapInArrow(
-        encode, f"doc_id {key_type(docs, key)}, ids binary")
+            split = [words(value or "") for value in batch.column(1).to_pylist()]
+            if len(table) > TABLE_WORDS:
+                table.clear()
+            new = list({w for each in split for w in each}.difference(table))
+            for at in range(0, len(new), 10_000):
+                part = new[at : at + 10_000]
+                for word, got in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                    table[word] = np.array(got.ids, "<u4").tobytes()
+            ids = pa.array([b"".join(map(table.__getitem__, each)) for each in split], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+
+    return texts(docs, key, text).mapInArrow(encode, f"doc_id {key_type(docs, key)}, ids binary")
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
