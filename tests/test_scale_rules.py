@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions import exprs as X
+from cohortlens.operators import frames
 from cohortlens.operators.cleaning import present
 from cohortlens.operators.frames import positions_within
+from cohortlens.plans.engagement import action_grain
 from cohortlens.streaming import refresh
 
 
@@ -25,6 +27,24 @@ def test_refresh_takes_dates_in_any_order(spark, tiny, scratch_dir):
     assert later.exceptAll(once).count() == once.exceptAll(later).count() == 0
 
 
+def test_more_actions_go_to_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 100)
+    day = F.lit("2021-05-02").cast("date")
+    spark.range(5_000).select(
+        F.col("id").alias("action_id"), F.lit("A").alias("org_key"), F.lit("Agreed").alias("status"),
+        day.alias("start_date"), day.alias("end_date"), day.alias("snapshot_date")).write.parquet(f"{scratch_dir}/action.parquet")
+    tasks = action_grain(spark, scratch_dir, [X.POST], 12).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 5_000 and max(t["count"] for t in tasks) < 200
+
+
+def test_refresh_of_large_extracts_has_more_partitions(spark, tiny, scratch_dir, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 10)
+    own, write, during = spark.conf.get(refresh.PARTITIONS), refresh.replace_parts, []
+    monkeypatch.setattr(refresh, "replace_parts", lambda *given: (during.append(spark.conf.get(refresh.PARTITIONS)), write(*given)))
+    refresh.engagement_panel_refresh(spark, tiny, scratch_dir, dates=refresh.snapshot_dates(spark, tiny)[-1:])
+    assert int(during[0]) > int(own) == int(spark.conf.get(refresh.PARTITIONS))
+
+
 @pytest.mark.parametrize("text, expected", [
     ("wave 3 - 2021", 3), ("wave 3", 3), ("wave 3x - 2021", None), ("wave - 2021", None)])
 def test_wave_number_ends_at_a_space(spark, text, expected):
