@@ -143,6 +143,7 @@ def _segment_keys(lines: DataFrame, edits: int, probes: bool) -> DataFrame:
             data = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
             length = np.array([len(t) for t in texts], np.int64)
             begin, line = np.cumsum(length) - length, np.asarray(batch.column(0))
+            sums = powers.sums(data)
             found = []
             for most, least, below in ((min(edits, 1), LEAST_LENGTH, LONG_LINE), (edits, LONG_LINE, np.inf)):
                 for shorter in range(most + 1 if probes else 1):
@@ -155,7 +156,7 @@ def _segment_keys(lines: DataFrame, edits: int, probes: bool) -> DataFrame:
                             at = starts[:, part] + shift
                             fits = (at >= 0) & (at + sizes[:, part] <= length) & (other >= least) & (other < below)
                             first = (begin + at)[fits]
-                            hashed = powers.hashes(data, first, first + sizes[fits, part])
+                            hashed = powers.between(sums, first, first + sizes[fits, part])
                             place = mixed((other[fits] * (edits + 1) + part).astype(np.uint64))
                             found.append((mixed(hashed ^ place).view(np.int64), line[fits],
                                           np.full(len(first), shorter == shift == 0)))

@@ -25,14 +25,22 @@ class Powers:
             steps[1:] = pow(MULTIPLIER, -1, 1 << 64)
             self.down = np.multiply.accumulate(steps)
 
-    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each slice of bytes. The polynomial of a slice is the
-        difference of two running sums, moved to the start, so no slice is looped over."""
+    def sums(self, data: np.ndarray) -> np.ndarray:
+        """Running sums of a polynomial over the data, of which ``between`` takes differences."""
         self.reach(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[: len(data)], out=sums[1:])
+        return sums
+
+    def between(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each slice. Its polynomial is the difference of two running
+        sums, moved to the start, so no slice is looped over."""
         return mixed((sums[ends] - sums[starts]) * self.down[starts])
 
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each slice of the data."""
+        return self.between(self.sums(data), starts, ends)
+
 
 def word_hashes(text: str | None, powers: Powers) -> np.ndarray:
     """A 64-bit hash of each word (between ASCII white space, A-Z lower-cased)."""

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from cohortlens.llm import (contamination, exact_dedup, licenses, line_dedup, ne
                             tokens, url_filter)
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.radix_trie import RadixTrie
+from cohortlens.llm.shingles import Powers
 from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, digest string, words string"
@@ -389,6 +391,23 @@ def test_lines_of_one_template(spark):
     assert line_dedup._candidates(line_dedup._meetings(distinct, 2), distinct, 2).count() < len(lines) ** 2 / 15
 
 
+def test_segments_are_hashed_from_one_pass_over_a_batch(monkeypatch):
+    class Lines:
+        """Hands one batch to the function that Spark would call."""
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, keys, _):
+            return list(keys([pa.record_batch([pa.array([1, 2]), pa.array(["abcdefgh" * 5, "x" + "abcdefgh" * 5])], ["line", "text"])]))
+
+    passes, sums = [], Powers.sums
+    monkeypatch.setattr(Powers, "sums", lambda self, data: passes.append(len(data)) or sums(self, data))
+    own, probes = (line_dedup._segment_keys(Lines(), 2, which)[0].to_pylist() for which in (False, True))
+    assert passes == [81, 81]
+    assert {r["key"] for r in own if r["line"] == 1} & {r["key"] for r in probes if r["line"] == 2}
+
+
 def test_pipeline_keeps_columns_and_shrinks(spark, docs):
     root = f"{data_root()}/sf0.001"
     assert corpus_pipeline.run(spark, root).columns == ["doc_id", "ids", "decoded"]
