snapshot_load_check: compare an entity's snapshots where its rows are

Symptom: snapshot_load_check spilled to disk on large extracts, 1,723 MB for 72.4 million rows (1 GB of Parquet).
Evidence: Every row was doubled to mark its entity at the next snapshot, and the tasks that read the tables sorted all of these, keys as text, before the shuffle and again after it.
Fix: Rows are dealt by entity as they are read, with more tasks for more rows. Copies are counted there, and each snapshot of an entity is compared with the one before it. Entities gone follow from those before, added and now.
Effect: at 1 GB of input CPU 817 -> 879 s, shuffle 5.27 -> 3.61 GB, spill 0.69 -> 0.00 GB, read 0.28 -> 0.30 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 3361 -> 3344 s, shuffle 32.35 -> 22.35 GB, spill 5.55 -> 0.00 GB, read 1.66 -> 1.81 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 849 -> 750 s, shuffle 4.80 -> 3.31 GB, spill 0.72 -> 0.00 GB, read 0.28 -> 0.31 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -1,8 +1,8 @@
 """A check of every monthly extract before it is used.
 
-An entity of one snapshot is marked at the next snapshot too, so one aggregate per
-entity and date tells whether it was there before, is there now, or both. No table is
-joined with its own earlier rows, and no entity's history is sorted.
+All rows of an entity are in one task, where its row at one snapshot is compared with its
+row at the snapshot before: an entity has one a month at most. Those gone follow from the
+entities before, added and now. No table is joined with its own earlier rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
+from cohortlens.operators.frames import tasks_for
 from cohortlens.operators.reshape import union_all
 from cohortlens.sources.tables import load_keyed
 
@@ -32,6 +34,24 @@ def next_snapshot(dates: list[dt.date]) -> Column:
     return F.try_element_at(F.create_map(*pairs), "snapshot_date") if pairs else F.lit(None).cast("date")
 
 
+def entities_seen(rows: DataFrame) -> DataFrame:
+    """One row per entity and snapshot date: its number of rows and its organisation.
+
+    Rows are dealt by entity as they are read, to more tasks for more rows. Copies are
+    counted first, so only distinct rows are sorted, however often one is repeated. A task
+    holds its rows twice for that, so it gets half as many.
+    """
+    return (rows.repartition(2 * tasks_for(rows), "entity")
+            .groupBy("entity", "snapshot_date", "org_key").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("entity", "snapshot_date").agg(F.sum("rows").alias("rows"), F.max("org_key").alias("org_key")))
+
+
+def is_added(dates: list[dt.date]) -> Column:
+    """Whether an entity seen at a snapshot was absent from the one before."""
+    history = Window.partitionBy("entity").orderBy("snapshot_date")
+    return ~F.lag(next_snapshot(dates)).over(history).eqNullSafe(F.col("snapshot_date"))
+
+
 def snapshot_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source table and snapshot: rows, entities, repeated rows, entities added and gone
     since the table's previous snapshot, and entities without an organisation.
@@ -40,31 +60,23 @@ def snapshot_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     the last before the gap. Rows without a snapshot date belong to no extract. ``added``
     and ``gone`` are null at a table's first date.
     """
-    tables, firsts = [], {}
+    tables = []
     for table, entity in ENTITIES.items():
         rows = load_keyed(spark, data_dir, table).where(F.col("snapshot_date").isNotNull())
-        dates = snapshots_of(rows)
-        firsts[table] = dates[0] if dates else None
-        tables.append(rows.select(F.lit(table).alias("source_table"), F.col(entity).cast("string").alias("entity"),
-                                  "org_key", "snapshot_date", next_snapshot(dates).alias("_next")))
-    now = F.struct("snapshot_date", F.col("org_key").alias("owner"), F.lit(1).alias("here"))
-    later = F.struct(F.col("_next").alias("snapshot_date"), F.lit(None).cast("string").alias("owner"), F.lit(0).alias("here"))
-    marks = union_all(tables).select("source_table", "entity", F.explode(F.array(now, later)).alias("_m")).select(
-        "source_table", "entity", "_m.*").where(F.col("snapshot_date").isNotNull())
-    entities = marks.groupBy("source_table", "entity", "snapshot_date").agg(
-        F.sum("here").alias("rows"), F.count_if(F.col("here") == 0).alias("before"), F.max("owner").alias("org_key"))
-
-    here, before = F.col("rows") > 0, F.col("before") > 0
-    owners = entities.groupBy("source_table", "snapshot_date", "org_key").agg(
-        F.sum("rows").alias("rows"), F.count_if(here).alias("entities"),
-        F.count_if(here & ~before).alias("added"), F.count_if(~here).alias("gone"))
+        seen = entities_seen(rows.select(F.col(entity).alias("entity"), "org_key", "snapshot_date"))
+        tables.append(seen.select(F.lit(table).alias("source_table"), "snapshot_date", "org_key", "rows",
+                                  is_added(snapshots_of(rows)).alias("added")))
+    owners = union_all(tables).groupBy("source_table", "snapshot_date", "org_key").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("entities"), F.count_if("added").alias("added"))
     known = load_keyed(spark, data_dir, "organisation").select("org_key", "snapshot_date").distinct().withColumn(
         "_known", F.lit(True))
     orphans = F.when(F.col("_known").isNull() & (F.col("source_table") != "organisation"), F.col("entities")).otherwise(0)
-    first = F.create_map(*[F.lit(v) for pair in firsts.items() for v in pair])[F.col("source_table")]
-    since = lambda name: F.when(F.col("snapshot_date") > first, F.col(name)).alias(name)
+    before = F.lag("entities").over(Window.partitionBy("source_table").orderBy("snapshot_date"))
     return (owners.join(known, ["org_key", "snapshot_date"], "left").groupBy("source_table", "snapshot_date")
             .agg(F.sum("rows").alias("row_count"), F.sum("entities").alias("entities"), F.sum("added").alias("added"),
-                 F.sum("gone").alias("gone"), F.sum(orphans).alias("orphans"))
+                 F.sum(orphans).alias("orphans"))
+            .withColumn("_before", before)
             .select("source_table", "snapshot_date", "row_count", "entities",
-                    (F.col("row_count") - F.col("entities")).alias("repeated_rows"), since("added"), since("gone"), "orphans"))
+                    (F.col("row_count") - F.col("entities")).alias("repeated_rows"),
+                    F.when(F.col("_before").isNotNull(), F.col("added")).alias("added"),
+                    (F.col("_before") + F.col("added") - F.col("entities")).alias("gone"), "orphans"))

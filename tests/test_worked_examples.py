@@ -94,6 +94,32 @@ def test_load_check_compares_with_the_last_snapshot_before_a_gap(spark, tables):
         ("organisation", mar, 1, 1, 0, 1, 1, 0)]
 
 
+def test_load_check_of_missing_and_shared_keys(spark, tables):
+    jan, feb = (dt.date(2021, month, 2) for month in (1, 2))
+    folder = tables(
+        organisation=[org("a", jan), org(None, jan), org("a", feb)],
+        action=[act(None, "a", jan), act(None, None, jan), act(1, None, jan), act(2, "a", jan), act(2, "zz", jan),
+                act(None, None, feb), act(2, "zz", feb), act(2, "A", feb), act(2, "a", feb), {**act(3, "a", feb), "snapshot_date": None}])
+    columns = ["source_table", "snapshot_date", "row_count", "entities", "added", "gone", "orphans"]
+    assert result(load_check.snapshot_load_check(spark, folder), *columns) == [
+        ("action", jan, 5, 3, None, None, 2), ("action", feb, 4, 2, 0, 1, 2),
+        ("organisation", jan, 2, 2, None, None, 0), ("organisation", feb, 1, 1, 0, 1, 0)]
+
+
+def test_load_check_sorts_nothing_where_it_reads(spark, tiny):
+    """What the reading tasks would sort grows with the extract, so they only pass their rows on."""
+    above = []
+    for line in load_check.snapshot_load_check(spark, tiny)._jdf.queryExecution().executedPlan().toString().splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        above = [(d, name) for d, name in above if d < depth] + [(depth, operator)]
+        if operator.startswith("FileScan"):
+            names = [name for _, name in above]
+            reading = names[max(i for i, name in enumerate(names) if name.startswith("Exchange")):]
+            assert not any(name.startswith("Sort") for name in reading)
+    assert above
+
+
 def test_load_check_counts_add_up(spark, sf001):
     rows = load_check.snapshot_load_check(spark, sf001).select("source_table", "snapshot_date", "entities", "added", "gone")
     rows = sorted(map(tuple, rows.collect()), key=lambda row: row[:2])
