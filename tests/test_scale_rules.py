@@ -8,6 +8,7 @@ from cohortlens.operators import frames
 from cohortlens.operators.cleaning import present
 from cohortlens.operators.frames import positions_within
 from cohortlens.plans.engagement import action_grain
+from cohortlens.sources import loaders
 from cohortlens.streaming import refresh
 
 
@@ -37,6 +38,16 @@ def test_more_actions_go_to_more_tasks(spark, scratch_dir, monkeypatch):
     assert sum(t["count"] for t in tasks) == 5_000 and max(t["count"] for t in tasks) < 200
 
 
+def test_snapshots_of_an_action_stay_together(spark, scratch_dir):
+    spark.range(100).select(
+        F.col("id").alias("action_id"), F.lit("A").alias("org_key"), F.lit("Agreed").alias("status"),
+        F.explode(F.array(F.lit(X.PREV), F.lit(X.POST))).alias("snapshot_date")).withColumn(
+            "start_date", F.col("snapshot_date")).write.parquet(f"{scratch_dir}/action.parquet")
+    grain = action_grain(spark, scratch_dir, [X.PREV, X.POST], 12)
+    assert grain.count() == 200
+    assert grain.select("action_id", F.spark_partition_id()).distinct().count() == 100
+
+
 def test_refresh_of_large_extracts_has_more_partitions(spark, tiny, scratch_dir, monkeypatch):
     monkeypatch.setattr(frames, "TASK_ROWS", 10)
     own, write, during = spark.conf.get(refresh.PARTITIONS), refresh.replace_parts, []
